@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowcast.functions.flow import is_missing
 from flowcast.functions.geo import Grid, haversine_km, rounded_metres
 
 SURFACE_WATER = "SW"
@@ -140,7 +141,7 @@ def nearest_reach(
     grid = Grid(max_distance_km)
     limit_m = int(round(max_distance_km * 1000))
     probes = (
-        located.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+        located.filter(~is_missing(F.col("latitude")) & ~is_missing(F.col("longitude")))
         .select(
             "station_id",
             F.col("latitude").alias("s_lat"),
