@@ -104,3 +104,64 @@ def _is_null(v) -> bool:
         return bool(pd.isna(v)) if not isinstance(v, (tuple, list)) else False
     except (TypeError, ValueError):
         return False
+
+
+UTC = dt.timezone.utc
+MEMBER_COLUMNS = [f"ensemble_{m:02d}_m3s" for m in range(1, 53)]
+ENSEMBLE_SCHEMA = (
+    "reach_id bigint, issue_date date, valid_time timestamp, landed_at timestamp, "
+    + ", ".join(f"{c} double" for c in MEMBER_COLUMNS)
+)
+STATS_SCHEMA = (
+    "reach_id bigint, issue_date date, valid_time timestamp, landed_at timestamp, "
+    "flow_max_m3s double, flow_75p_m3s double, flow_avg_m3s double, flow_25p_m3s double, "
+    "flow_min_m3s double, high_res_m3s double"
+)
+
+
+def ts(day: dt.date, hour: int = 0, minute: int = 0) -> dt.datetime:
+    return dt.datetime(day.year, day.month, day.day, tzinfo=UTC) + dt.timedelta(
+        hours=hour, minutes=minute
+    )
+
+
+def ensemble_frame(spark, rows):
+    """Wide ensemble rows from dicts: reach_id, issue_date, valid_time, landed_at, members.
+
+    ``members`` maps member number to flow; members not given are null, except
+    that ``fill`` (if given) sets every member 1-51 not listed.
+    """
+    out = []
+    for r in rows:
+        values = {m: r.get("fill") for m in range(1, 52)}
+        values[52] = None
+        values.update(r.get("members", {}))
+        out.append(
+            (
+                r.get("reach_id", 1),
+                r.get("issue_date", dt.date(2026, 4, 1)),
+                r["valid_time"],
+                r.get("landed_at", ts(dt.date(2026, 4, 1), 9)),
+                *[None if values[m] is None else float(values[m]) for m in range(1, 53)],
+            )
+        )
+    return spark.createDataFrame(out, ENSEMBLE_SCHEMA)
+
+
+def stats_frame(spark, rows):
+    """Statistics rows from dicts with valid_time and any of max, p75, avg, p25, min, high_res."""
+    out = []
+    for r in rows:
+        out.append(
+            (
+                r.get("reach_id", 1),
+                r.get("issue_date", dt.date(2026, 4, 1)),
+                r["valid_time"],
+                r.get("landed_at", ts(dt.date(2026, 4, 1), 9)),
+                *[
+                    None if r.get(k) is None else float(r[k])
+                    for k in ("max", "p75", "avg", "p25", "min", "high_res")
+                ],
+            )
+        )
+    return spark.createDataFrame(out, STATS_SCHEMA)
