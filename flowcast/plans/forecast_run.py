@@ -62,16 +62,27 @@ def attach_daily_stats(
 
     ``aligned`` is true where the day is present on both sides; the missing
     side's columns are null. ``*_extra`` columns are carried through.
+
+    Written as a union followed by a grouping on (keys, date): both inputs
+    are daily aggregates already hash partitioned by the series key, and the
+    grouping keeps that partitioning, so no side is shuffled again (a join on
+    the day would re-partition both sides by the day as well).
     """
+    left_cols = [*DAILY_MEMBER_COLS, *members_extra]
+    right_cols = [*DAILY_STAT_COLS, *stats_extra]
     left = members_daily.select(
-        *keys, "date", *DAILY_MEMBER_COLS, *members_extra
-    ).withColumn("_members", F.lit(True))
-    right = stats_daily.select(*keys, "date", *DAILY_STAT_COLS, *stats_extra).withColumn(
-        "_stats", F.lit(True)
+        *keys, "date", *left_cols, F.lit(True).alias("_members"), F.lit(None).cast("boolean").alias("_stats")
+    )
+    right = stats_daily.select(
+        *keys, "date", *right_cols, F.lit(None).cast("boolean").alias("_members"), F.lit(True).alias("_stats")
+    )
+    both = left.unionByName(right, allowMissingColumns=True)
+    picked = [F.first(c, ignorenulls=True).alias(c) for c in (*left_cols, *right_cols)]
+    merged = both.groupBy(*keys, "date").agg(
+        *picked, F.max("_members").alias("_members"), F.max("_stats").alias("_stats")
     )
-    joined = left.join(right, [*keys, "date"], "full")
     aligned = F.col("_members").isNotNull() & F.col("_stats").isNotNull()
-    return joined.select(
+    return merged.select(
         *keys,
         "date",
         *DAILY_MEMBER_COLS,
