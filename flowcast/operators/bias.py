@@ -136,48 +136,67 @@ def _neighbour_knots(
     """Attach to each value the nearest knots below (``_lo``) and above (``_hi``).
 
     ``values`` holds ``part`` and ``value_axis``; ``knots`` holds ``part``,
-    ``knot_flow`` and ``knot_cdf``, sorted on ``knot_axis``. On ties a knot
-    sorts before the value, so an exact hit finds the knot as ``_lo``.
-    ``_n`` is the number of knots of the value's curve.
+    ``knot_flow``, ``knot_cdf`` and the following knot's ``next_flow`` and
+    ``next_cdf``, and is sorted on ``knot_axis``. On ties a knot sorts before
+    the value, so an exact hit finds the knot as ``_lo``. ``_n`` is the number
+    of knots of the value's curve.
+
+    Every frame is either running (start to current row) or the whole
+    partition, which Spark evaluates in one pass; the knot above comes from
+    the knot below, or is the curve's first knot when the value lies below
+    it. One sort serves all three.
     """
+    knot = F.struct(
+        F.col("knot_flow").alias("x"),
+        F.col("knot_cdf").alias("p"),
+        F.col("next_flow").alias("nx"),
+        F.col("next_cdf").alias("np"),
+    )
     salted_values = values.withColumn(
         "_salt", F.pmod(F.xxhash64(*salt_from), F.lit(salt_buckets)).cast("int")
     ).select(
         "*",
         F.col(value_axis).alias("_axis"),
         F.lit(1).alias("_rank"),
-        F.lit(None).cast("struct<x:double,p:double>").alias("_knot"),
+        F.lit(None).cast("struct<x:double,p:double,nx:double,np:double>").alias("_knot"),
     )
     salted_knots = knots.select(
         *part,
         F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).alias("_salt"),
         F.col(knot_axis).alias("_axis"),
         F.lit(0).alias("_rank"),
-        F.struct(F.col("knot_flow").alias("x"), F.col("knot_cdf").alias("p")).alias("_knot"),
+        knot.alias("_knot"),
     )
     both = salted_values.unionByName(salted_knots, allowMissingColumns=True)
     order = Window.partitionBy(*part, "_salt").orderBy("_axis", "_rank")
     before = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        both.select(
-            "*",
-            F.last("_knot", ignorenulls=True).over(before).alias("_lo"),
-            F.first("_knot", ignorenulls=True).over(after).alias("_hi"),
-            F.count("_knot").over(whole).alias("_n"),
-        )
-        .filter(F.col("_rank") == 1)
-        .drop("_salt", "_axis", "_rank", "_knot")
+    found = both.select(
+        "*",
+        F.last("_knot", ignorenulls=True).over(before).alias("_lo"),
+        F.first("_knot", ignorenulls=True).over(whole).alias("_first"),
+        F.count("_knot").over(whole).alias("_n"),
+    ).filter(F.col("_rank") == 1)
+    above = F.when(
+        F.col("_lo").isNull(),
+        F.struct(F.col("_first.x").alias("x"), F.col("_first.p").alias("p")),
+    ).when(
+        F.col("_lo.nx").isNotNull(),
+        F.struct(F.col("_lo.nx").alias("x"), F.col("_lo.np").alias("p")),
     )
+    return found.withColumn("_hi", above).drop("_salt", "_axis", "_rank", "_knot", "_first")
 
 
 def _curve_knots(curves: DataFrame, kind: str, id_col: str, id_type: str) -> DataFrame:
+    """Knots of one kind of curve, each with the knot that follows it."""
+    following = Window.partitionBy("series_id", "month").orderBy("flow_m3s")
     return curves.filter(F.col("series_kind") == kind).select(
         F.col("series_id").cast(id_type).alias(id_col),
         "month",
         F.col("flow_m3s").alias("knot_flow"),
         F.col("cdf").alias("knot_cdf"),
+        F.lead("flow_m3s").over(following).alias("next_flow"),
+        F.lead("cdf").over(following).alias("next_cdf"),
     )
 
 

@@ -381,3 +381,42 @@ def forecast_archive_scan(
     out = out_dir or new_run_dir(spark, "archive")
     archive.station_csv_sink(daily_forecast_run(spark, tables_dir), out)
     return archive.forecast_archive_scan(spark, out)
+
+
+def monthly_archive_table(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store the daily run as a table partitioned by issue month and issue date.
+
+    Partitions are overwritten dynamically: a rerun replaces only the issue
+    dates it produced and leaves every other partition in place.
+    """
+    out = out_dir or new_run_dir(spark, "monthly-archive")
+    run = daily_forecast_run(spark, tables_dir)
+    (
+        run.repartition("issue_month", "issue_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("issue_month", "issue_date")
+        .parquet(out)
+    )
+    return spark.read.parquet(out)
+
+
+def forecast_pipeline(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    bias_corrected: bool = True,
+) -> DataFrame:
+    """Stations to finished lake-model files: resolve, correct (optional), roll up, write.
+
+    Returns the sink's report of every station and issue date.
+    """
+    out = out_dir or new_run_dir(spark, "pipeline")
+    run = (
+        bias_corrected_forecast_run(spark, tables_dir)
+        if bias_corrected
+        else daily_forecast_run(spark, tables_dir)
+    )
+    return archive.station_csv_sink(run, f"{out}/archive")
