@@ -37,6 +37,18 @@ RUN_COLUMNS = (
     "aligned",
     "bias_corrected",
 )
+RUN_SCHEMA = ", ".join(
+    [
+        "station_id string",
+        "reach_id bigint",
+        "issue_date date",
+        "issue_month string",
+        "date date",
+        *[f"{c} double" for c in (*DAILY_MEMBER_COLS, *DAILY_STAT_COLS)],
+        "aligned boolean",
+        "bias_corrected boolean",
+    ]
+)
 
 
 def station_forecast_fanout(resolved: DataFrame, ensembles: DataFrame) -> DataFrame:

@@ -393,14 +393,16 @@ def monthly_archive_table(
     """
     out = out_dir or new_run_dir(spark, "monthly-archive")
     run = daily_forecast_run(spark, tables_dir)
+    # Rebalancing groups rows by partition value but lets adaptive execution
+    # split a heavy issue date (a backfill day) over several tasks and files.
     (
-        run.repartition("issue_month", "issue_date")
+        run.hint("rebalance", "issue_month", "issue_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("issue_month", "issue_date")
         .parquet(out)
     )
-    return spark.read.parquet(out)
+    return spark.read.schema(forecast_run.RUN_SCHEMA).parquet(out).select(*forecast_run.RUN_COLUMNS)
 
 
 def forecast_pipeline(
@@ -420,3 +422,9 @@ def forecast_pipeline(
         else daily_forecast_run(spark, tables_dir)
     )
     return archive.station_csv_sink(run, f"{out}/archive")
+
+
+def forecast_skill_by_lead(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean continuous ranked probability score by station and lead day."""
+    t = Tables(spark, tables_dir)
+    return reports.forecast_skill_by_lead(daily_forecast_run(spark, tables_dir), _observed(t))

@@ -135,3 +135,47 @@ def archive_month_inventory(run: DataFrame) -> DataFrame:
         F.max("issue_date").alias("last_issue"),
         F.count(F.when(~F.col("aligned"), 1)).alias("n_misaligned"),
     )
+
+
+def ensemble_crps(members: list[str], observed: F.Column) -> F.Column:
+    """Continuous ranked probability score of an ensemble against one observation.
+
+    CRPS = (1/n) sum_i |x_i - y| - (1/(2 n^2)) sum_i sum_j |x_i - x_j|. The
+    double sum is taken from the sorted members, sum_i x_(i) (2i - n + 1) with
+    0-based ranks, so no pairs are formed.
+    """
+    n = len(members)
+    error = sum((F.abs(F.col(c) - observed) for c in members[1:]), F.abs(F.col(members[0]) - observed))
+    ranked = F.array_sort(F.array(*[F.col(c) for c in members]))
+    spread = sum(
+        (ranked.getItem(i) * F.lit(float(2 * i - n + 1)) for i in range(1, n)),
+        ranked.getItem(0) * F.lit(float(1 - n)),
+    )
+    return error / F.lit(float(n)) - spread / F.lit(float(n * n))
+
+
+def forecast_skill_by_lead(run: DataFrame, observed_scan: DataFrame) -> DataFrame:
+    """Mean CRPS of the daily ensemble against observed flow, by station and lead day.
+
+    The probabilistic counterpart of the ensemble-mean error: it rewards an
+    ensemble whose spread matches its error. Units are m3/d.
+    """
+    forecasts = _with_members(run).select(
+        "station_id",
+        "date",
+        lead_day(F.col("date"), F.col("issue_date")).alias("lead_day"),
+        *DAILY_MEMBER_COLS,
+    )
+    observed = observed_scan.filter(F.col("flow_cmd").isNotNull()).select(
+        "station_id", "date", F.col("flow_cmd").alias("observed")
+    )
+    paired = forecasts.join(observed, ["station_id", "date"])
+    return (
+        paired.select(
+            "station_id",
+            "lead_day",
+            ensemble_crps(list(DAILY_MEMBER_COLS), F.col("observed")).alias("crps"),
+        )
+        .groupBy("station_id", "lead_day")
+        .agg(F.count(F.lit(1)).alias("n_pairs"), F.avg("crps").alias("mean_crps_m3d"))
+    )

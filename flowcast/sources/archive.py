@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowcast.functions.flow import ENSEMBLE_MEMBERS, STAT_NAMES, member_col, stat_col
+from flowcast.session import shared_dir
 from flowcast.sources import station_csv
 
 DEFAULT_FOLDER_PREFIX = "forecasted_boundary"
@@ -96,6 +97,10 @@ def station_csv_sink(
     """
     spark = run.sparkSession
     register_station_csv(spark)
+    shared_dir(spark)
+    # The daily run is far smaller than its inputs; checkpointing it once lets
+    # the write and the report read it instead of recomputing the pipeline.
+    run = run.checkpoint()
     series = Window.partitionBy("station_id", "issue_date")
     cols = input_columns()
     marked = run.select(

@@ -19,11 +19,12 @@ processes everything landed so far and stops, which suits a daily schedule.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flowcast.plans.forecast_run import daily_forecast_run
+from flowcast.plans.forecast_run import RUN_COLUMNS, RUN_SCHEMA, daily_forecast_run
 
 
 def _landed_issue_dates(
@@ -66,7 +67,7 @@ def update_daily_forecasts(
         )
         run = daily_forecast_run(resolved, ensembles, stats)
         (
-            run.repartition("issue_date")
+            run.hint("rebalance", "issue_date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("issue_date")
@@ -86,5 +87,14 @@ def update_daily_forecasts(
 
 
 def read_daily_forecasts(spark: SparkSession, daily_table: str) -> DataFrame:
-    """The daily forecast table as maintained by :func:`update_daily_forecasts`."""
-    return spark.read.parquet(daily_table)
+    """The daily forecast table as maintained by :func:`update_daily_forecasts`.
+
+    Read with the run's schema, so a table whose batches produced no rows yet
+    reads as empty.
+    """
+    try:
+        return spark.read.schema(RUN_SCHEMA).parquet(daily_table).select(*RUN_COLUMNS)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], RUN_SCHEMA)
