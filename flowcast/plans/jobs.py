@@ -383,7 +383,7 @@ def forecast_archive_scan(
     return archive.forecast_archive_scan(spark, out)
 
 
-def monthly_archive_table(
+def monthly_archive_sink(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store the daily run as a table partitioned by issue month and issue date.
@@ -405,6 +405,11 @@ def monthly_archive_table(
     return spark.read.schema(forecast_run.RUN_SCHEMA).parquet(out).select(*forecast_run.RUN_COLUMNS)
 
 
+def station_forecast_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily run in the lake model's file layout, with line numbers."""
+    return archive.station_forecast_table(daily_forecast_run(spark, tables_dir))
+
+
 def forecast_pipeline(
     spark: SparkSession,
     tables_dir: str,

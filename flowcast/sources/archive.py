@@ -62,6 +62,23 @@ def input_columns() -> list[str]:
     )
 
 
+def station_forecast_table(run: DataFrame) -> DataFrame:
+    """The lake model's 57-column layout of a daily run, one row per file line.
+
+    Columns: station_id, issue_date, line (1-based, ascending by day), then
+    the file's columns under their file names: ``date`` as yyyy-MM-dd text,
+    members in archive order and the five statistics. The line number makes
+    the chronological order of each file checkable without relying on row
+    order.
+    """
+    line = F.row_number().over(Window.partitionBy("station_id", "issue_date").orderBy("date"))
+    names = file_header()
+    values = [F.date_format("date", "yyyy-MM-dd").alias(names[0])] + [
+        F.col(c).alias(n) for c, n in zip(input_columns()[1:], names[1:])
+    ]
+    return run.select("station_id", "issue_date", line.alias("line"), *values)
+
+
 def register_station_csv(spark: SparkSession) -> None:
     """Register the exact-name CSV sink with the session."""
     cloudpickle.register_pickle_by_value(station_csv)

@@ -4,12 +4,13 @@ The forecast service lands one response per reach and issue date. A series can
 land more than once (a re-issue replaces the earlier landing) and rows can be
 repeated. Only the rows of a series' latest landing count, once each.
 
-The latest-landing selection partitions the feed by ``(reach_id, issue_date)``.
-That single shuffle also serves every later step keyed by the series
-(completeness filters, daily roll-ups, per-timestep statistics), because a
-hash partitioning on the series key satisfies any grouping that contains it.
-A series holds at most a few hundred timesteps, so no partition can grow hot
-whatever the skew across issue dates.
+Copies are collapsed map-side first; the latest-landing selection then
+partitions the feed by ``(reach_id, issue_date)``. That shuffle also serves
+every later step keyed by the series (completeness filters, daily roll-ups,
+per-timestep statistics), because a hash partitioning on the series key
+satisfies any grouping that contains it. A series holds at most a few hundred
+timesteps per landing, so no partition can grow hot whatever the skew across
+issue dates.
 """
 
 from __future__ import annotations
@@ -51,15 +52,18 @@ def latest_landing(
 ) -> DataFrame:
     """Rows of each series' latest landing, each timestep once.
 
-    Rows equal in series, timestep and ``landed_at`` are copies, so one of
-    them stands for all.
+    Rows equal in series, timestep and ``landed_at`` are copies. They are
+    collapsed first, by an aggregate that runs partially on the map side, so
+    even a group of copies holding a large share of the feed never travels
+    to one task. The series window then sees at most one row per landing and
+    timestep, a bounded number per series.
     """
     latest = F.max("landed_at").over(Window.partitionBy(*series))
     return (
-        df.withColumn("_latest_landing", latest)
+        df.dropDuplicates([*series, timestep, "landed_at"])
+        .withColumn("_latest_landing", latest)
         .filter(F.col("landed_at") == F.col("_latest_landing"))
         .drop("_latest_landing")
-        .dropDuplicates([*series, timestep])
     )
 
 

@@ -88,3 +88,11 @@ def test_scan_ignores_files_with_other_names_and_matches_columns_by_name(spark,
     a = back[back.station_id == "A_S"].set_index(["date", "series"])["value_m3d"]
     r = back[back.station_id == "R_S"].set_index(["date", "series"])["value_m3d"]
     pd.testing.assert_series_equal(a.sort_index(), r.sort_index(), check_names=False)
+
+
+def test_export_layout_has_the_file_columns_and_line_numbers(spark):
+    table = archive.station_forecast_table(run_frame(spark, ["A_S", "B_S"]))
+    assert table.columns[3:] == archive.file_header()
+    rows = table.filter("station_id = 'B_S'").orderBy("line").collect()
+    assert [r["line"] for r in rows] == [1, 2, 3]
+    assert [r["date"] for r in rows] == ["2026-04-30", "2026-05-01", "2026-05-02"]

@@ -20,16 +20,22 @@ def exchanges(plan: str) -> list[str]:
     return [line for line in plan.split("\n") if re.search(r"Exchange hashpartitioning|Exchange SinglePartition|Exchange rangepartitioning", line) and "Broadcast" not in line]
 
 
-def test_daily_roll_up_shuffles_each_feed_once(spark):
+def test_daily_roll_up_shuffles_each_feed_twice_and_copies_collapse_first(spark):
     plan = plan_text(jobs.attach_daily_stats(spark, tables_dir("sf0.01")))
     shuffles = exchanges(plan)
-    assert len(shuffles) == 2, shuffles
-    assert all("reach_id" in s and "issue_date" in s for s in shuffles)
+    assert len(shuffles) == 4, shuffles
+    by_series = [s for s in shuffles if "valid_time" not in s]
+    assert len(by_series) == 2
+    assert all("reach_id" in s and "issue_date" in s for s in by_series)
+    lines = plan.split("\n")
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning" in line and "valid_time" in line:
+            assert "partial_first" in lines[i + 1], "copies must collapse before the shuffle"
 
 
-def test_member_roll_up_has_one_shuffle_and_no_window_beyond_landing(spark):
+def test_member_roll_up_has_no_window_beyond_landing(spark):
     plan = plan_text(jobs.daily_ensembles(spark, tables_dir("sf0.01")))
-    assert len(exchanges(plan)) == 1
+    assert len(exchanges(plan)) == 2
     assert plan.count("Window [") == 1
 
 
