@@ -67,13 +67,13 @@ def hourly_volume(c: Column) -> Column:
 
     ``greatest`` would turn a null into 0, hence ``when``.
     """
-    v = c * F.lit(SECONDS_PER_HOUR)
-    return F.when(v < 0, F.lit(0.0)).otherwise(v)
+    v = c * SECONDS_PER_HOUR
+    return F.when(v < 0, 0.0).otherwise(v)
 
 
 def daily_volume(c: Column) -> Column:
     """m3/h to m3/d, applied after aggregation."""
-    return c * F.lit(HOURS_PER_DAY)
+    return c * HOURS_PER_DAY
 
 
 def utc_day(ts: Column) -> Column:
