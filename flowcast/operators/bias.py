@@ -35,7 +35,7 @@ from flowcast.operators.joins import join_lookup
 
 OBSERVED = "observed"
 SIMULATED = "simulated"
-DEFAULT_SALT_BUCKETS = 16
+DEFAULT_SALT_BUCKETS = 8
 CURVE_KEY = ("series_kind", "series_id", "month")
 PERCENTS = tuple(range(1, 100))
 

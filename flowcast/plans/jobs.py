@@ -27,7 +27,10 @@ def _resolution(t: Tables) -> DataFrame:
 
 
 def _resolved(t: Tables) -> DataFrame:
-    return stations.resolved_stations(_resolution(t))
+    """Resolved stations, checkpointed once: every job reads them at least twice
+    (the size check of the lookup join and the join itself)."""
+    shared_dir(t.spark)
+    return stations.resolved_stations(_resolution(t)).checkpoint()
 
 
 def _observed(t: Tables) -> DataFrame:
