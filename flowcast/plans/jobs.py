@@ -436,3 +436,50 @@ def forecast_skill_by_lead(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean continuous ranked probability score by station and lead day."""
     t = Tables(spark, tables_dir)
     return reports.forecast_skill_by_lead(daily_forecast_run(spark, tables_dir), _observed(t))
+
+
+# Single steps of the daily roll-up, each on its own
+
+
+def drop_high_res(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest-landing member values without the high-resolution member (1-51, NaN kept)."""
+    wide = forecasts.latest_ensembles(
+        Tables(spark, tables_dir).forecast_ensembles(), ENSEMBLE_MEMBERS
+    )
+    return forecasts.members_long(wide, list(forecasts.TIMESTEP_KEY), ENSEMBLE_MEMBERS)
+
+
+def daily_member_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily mean of each member's clipped hourly volume, before scaling to a day (m3/h)."""
+    return daily_ensembles(spark, tables_dir).select(
+        "reach_id", "issue_date", "date", "member", (F.col("flow_m3d") / 24).alias("mean_m3h")
+    )
+
+
+def _daily_stat_columns(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
+    return daily_stats(spark, tables_dir).select("reach_id", "issue_date", "date", *cols)
+
+
+def daily_flow_max(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily maximum of the per-timestep maximum, as a daily volume."""
+    return _daily_stat_columns(spark, tables_dir, "flow_max_m3d")
+
+
+def daily_flow_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily means of the per-timestep 75th and 25th percentiles, as daily volumes."""
+    return _daily_stat_columns(spark, tables_dir, "flow_75p_m3d", "flow_25p_m3d")
+
+
+def daily_flow_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily sum of the per-timestep average, the archive's summed convention."""
+    return _daily_stat_columns(spark, tables_dir, "flow_avg_m3d", "n_samples")
+
+
+def daily_flow_min(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily minimum of the per-timestep minimum, as a daily volume."""
+    return _daily_stat_columns(spark, tables_dir, "flow_min_m3d")
+
+
+def forecast_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The days of each series with at least one usable statistics timestep."""
+    return _daily_stat_columns(spark, tables_dir, "n_samples")

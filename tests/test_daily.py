@@ -170,3 +170,31 @@ def test_statistics_are_attached_by_date_and_misaligned_days_flagged(spark):
     assert {d: r["aligned"] for d, r in out.items()} == {DAY: False, next_day: True, third_day: False}
     assert out[DAY]["flow_max_m3d"] is None
     assert out[third_day]["ensemble_01_m3d"] is None
+
+
+def test_single_roll_up_steps_agree_with_the_combined_tables(spark):
+    from flowcast.plans import jobs
+    from support import tables_dir
+
+    folder = tables_dir("odd")
+    stats = {(r["reach_id"], r["issue_date"], r["date"]): r for r in jobs.daily_stats(spark, folder).collect()}
+    for job, cols in (
+        (jobs.daily_flow_max, ["flow_max_m3d"]),
+        (jobs.daily_flow_quartiles, ["flow_75p_m3d", "flow_25p_m3d"]),
+        (jobs.daily_flow_avg, ["flow_avg_m3d", "n_samples"]),
+        (jobs.daily_flow_min, ["flow_min_m3d"]),
+        (jobs.forecast_days, ["n_samples"]),
+    ):
+        rows = job(spark, folder).collect()
+        assert len(rows) == len(stats)
+        for r in rows:
+            full = stats[(r["reach_id"], r["issue_date"], r["date"])]
+            assert all(r[c] == full[c] for c in cols)
+    members = jobs.drop_high_res(spark, folder)
+    assert members.filter("member = 52").count() == 0
+    assert members.count() == jobs.ensemble_forecast_scan(spark, folder).filter("member <= 51").count()
+    means = jobs.daily_member_mean(spark, folder).toPandas()
+    volumes = jobs.daily_ensembles(spark, folder).toPandas()
+    merged = means.merge(volumes, on=["reach_id", "issue_date", "date", "member"])
+    assert len(merged) == len(volumes)
+    assert np.allclose(merged["mean_m3h"] * 24, merged["flow_m3d"], rtol=1e-12)
