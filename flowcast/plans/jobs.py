@@ -438,6 +438,12 @@ def forecast_skill_by_lead(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.forecast_skill_by_lead(daily_forecast_run(spark, tables_dir), _observed(t))
 
 
+def ensemble_spread_by_lead(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ensemble spread against the error of its mean, by station and lead day."""
+    t = Tables(spark, tables_dir)
+    return reports.ensemble_spread_by_lead(daily_forecast_run(spark, tables_dir), _observed(t))
+
+
 # Single steps of the daily roll-up, each on its own
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowcast.functions.flow import lead_day
+from flowcast.operators.daily import linear_percentile
 from flowcast.plans.forecast_run import DAILY_MEMBER_COLS, ensemble_mean
 
 
@@ -179,3 +180,39 @@ def forecast_skill_by_lead(run: DataFrame, observed_scan: DataFrame) -> DataFram
         .groupBy("station_id", "lead_day")
         .agg(F.count(F.lit(1)).alias("n_pairs"), F.avg("crps").alias("mean_crps_m3d"))
     )
+
+
+def ensemble_spread_by_lead(run: DataFrame, observed_scan: DataFrame) -> DataFrame:
+    """Ensemble spread against the error of its mean, by station and lead day.
+
+    Spread is the interquartile range of the 51 daily members (linear
+    interpolation between order statistics); a well-dispersed ensemble has a
+    spread comparable to its error and contains the observation about as often
+    as its range suggests. Output: station_id, lead_day, n_pairs,
+    mean_spread_m3d, mean_abs_error_m3d, share_inside_range.
+    """
+    n = len(DAILY_MEMBER_COLS)
+    ranked = F.array_sort(F.array(*[F.col(c) for c in DAILY_MEMBER_COLS]))
+    forecasts = _with_members(run).select(
+        "station_id",
+        "date",
+        lead_day(F.col("date"), F.col("issue_date")).alias("lead_day"),
+        (linear_percentile(ranked, n, 0.75) - linear_percentile(ranked, n, 0.25)).alias("spread"),
+        ensemble_mean().alias("mean"),
+        F.array_min(ranked).alias("lowest"),
+        F.array_max(ranked).alias("highest"),
+    )
+    observed = observed_scan.filter(F.col("flow_cmd").isNotNull()).select(
+        "station_id", "date", F.col("flow_cmd").alias("observed")
+    )
+    inside = (F.col("observed") >= F.col("lowest")) & (F.col("observed") <= F.col("highest"))
+    return (
+        forecasts.join(observed, ["station_id", "date"])
+        .groupBy("station_id", "lead_day")
+        .agg(
+            F.count(F.lit(1)).alias("n_pairs"),
+            F.avg("spread").alias("mean_spread_m3d"),
+            F.avg(F.abs(F.col("mean") - F.col("observed"))).alias("mean_abs_error_m3d"),
+            F.avg(inside.cast("double")).alias("share_inside_range"),
+        )
+    )

@@ -96,3 +96,19 @@ def test_export_layout_has_the_file_columns_and_line_numbers(spark):
     rows = table.filter("station_id = 'B_S'").orderBy("line").collect()
     assert [r["line"] for r in rows] == [1, 2, 3]
     assert [r["date"] for r in rows] == ["2026-04-30", "2026-05-01", "2026-05-02"]
+
+
+def test_monthly_archive_table_equals_the_run_and_reruns_replace_partitions(spark, scratch_dir):
+    from flowcast.plans import jobs
+    from support import assert_frames_match, tables_dir
+
+    folder = tables_dir("sf0.01")
+    out = f"{scratch_dir}/table"
+    first = jobs.monthly_archive_sink(spark, folder, out).toPandas()
+    again = jobs.monthly_archive_sink(spark, folder, out).toPandas()
+    expected = jobs.daily_forecast_run(spark, folder).toPandas()
+    key = ["station_id", "issue_date", "date"]
+    assert_frames_match(first, expected, key)
+    assert_frames_match(again, expected, key)
+    months = sorted(d for d in os.listdir(out) if d.startswith("issue_month="))
+    assert months and all("_" in m for m in months)

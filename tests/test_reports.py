@@ -33,3 +33,26 @@ def test_crps_equals_the_pairwise_definition(spark):
     assert (merged["n_pairs"] == merged["n_pairs_exp"]).all()
     np.testing.assert_allclose(merged["mean_crps_m3d"], merged["mean_crps_m3d_exp"], rtol=1e-9)
     assert (got["mean_crps_m3d"] >= -1e-6).all()
+
+
+def test_spread_report_equals_numpy(spark):
+    folder = tables_dir("sf0.01")
+    got = jobs.ensemble_spread_by_lead(spark, folder).toPandas()
+    run = jobs.daily_forecast_run(spark, folder).toPandas()
+    obs = jobs.observed_flow_scan(spark, folder).toPandas()
+    run = run[run[DAILY_MEMBER_COLS[0]].notna()]
+    pairs = run.merge(obs[obs.flow_cmd.notna()][["station_id", "date", "flow_cmd"]], on=["station_id", "date"])
+    members = pairs[list(DAILY_MEMBER_COLS)].to_numpy(dtype=float)
+    pairs["lead_day"] = (pd.to_datetime(pairs["date"]) - pd.to_datetime(pairs["issue_date"])).dt.days
+    pairs["spread"] = np.percentile(members, 75, axis=1) - np.percentile(members, 25, axis=1)
+    pairs["abs_err"] = np.abs(members.mean(axis=1) - pairs["flow_cmd"])
+    pairs["inside"] = (pairs["flow_cmd"] >= members.min(axis=1)) & (pairs["flow_cmd"] <= members.max(axis=1))
+    expected = pairs.groupby(["station_id", "lead_day"]).agg(
+        n_pairs=("spread", "size"), mean_spread_m3d=("spread", "mean"),
+        mean_abs_error_m3d=("abs_err", "mean"), share_inside_range=("inside", "mean"),
+    ).reset_index()
+    merged = got.merge(expected, on=["station_id", "lead_day"], suffixes=("", "_exp"))
+    assert len(merged) == len(got) == len(expected) > 0
+    for c in ("mean_spread_m3d", "mean_abs_error_m3d", "share_inside_range"):
+        np.testing.assert_allclose(merged[c], merged[f"{c}_exp"], rtol=1e-9)
+    assert (merged["n_pairs"] == merged["n_pairs_exp"]).all()
