@@ -113,24 +113,35 @@ def validate_landings(
 
 
 def stats_member_consistency(ensembles: DataFrame, stats: DataFrame) -> DataFrame:
-    """Service statistics beside statistics recomputed from the landed members."""
-    recomputed = ensemble_statistics(latest_ensembles(ensembles, ENSEMBLE_MEMBERS))
-    service = latest_stats(stats)
+    """Service statistics beside statistics recomputed from the landed members.
+
+    One row per complete member timestep that also has a statistics row.
+    Both sides come out of their latest-landing selection hash partitioned by
+    series, so they are matched by a union and a grouping on the timestep
+    (which keeps that partitioning) rather than a join that would shuffle
+    both sides again.
+    """
     names = {"max": "max", "75p": "p75", "avg": "avg", "25p": "p25", "min": "min"}
-    joined = recomputed.join(
-        service.select(
-            *TIMESTEP_KEY, *[F.col(stat_col(s)).alias(f"{names[s]}_service") for s in STAT_NAMES]
-        ),
-        list(TIMESTEP_KEY),
-        "inner",
+    recomputed = ensemble_statistics(latest_ensembles(ensembles, ENSEMBLE_MEMBERS)).select(
+        *TIMESTEP_KEY,
+        *[F.col(stat_col(s)).alias(f"{names[s]}_members") for s in STAT_NAMES],
+        F.lit(True).alias("_members"),
     )
-    out = [*TIMESTEP_KEY]
+    service = latest_stats(stats).select(
+        *TIMESTEP_KEY,
+        *[F.col(stat_col(s)).alias(f"{names[s]}_service") for s in STAT_NAMES],
+        F.lit(True).alias("_service"),
+    )
+    both = recomputed.unionByName(service, allowMissingColumns=True)
+    columns = []
     for s in STAT_NAMES:
-        out += [
-            F.col(stat_col(s)).alias(f"{names[s]}_members"),
-            F.col(f"{names[s]}_service"),
-        ]
-    return joined.select(*out)
+        columns += [f"{names[s]}_members", f"{names[s]}_service"]
+    matched = both.groupBy(*TIMESTEP_KEY).agg(
+        *[F.first(c, ignorenulls=True).alias(c) for c in columns],
+        F.max("_members").alias("_members"),
+        F.max("_service").alias("_service"),
+    )
+    return matched.filter(F.col("_members") & F.col("_service")).select(*TIMESTEP_KEY, *columns)
 
 
 def stats_feed_alignment(ensembles: DataFrame, stats: DataFrame) -> DataFrame:
