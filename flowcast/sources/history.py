@@ -131,11 +131,23 @@ def merge_observed_download(history: DataFrame | None, download: DataFrame) -> D
     row. Taking the latest ``downloaded_on`` per key, rather than letting the
     newcomer win, makes the merge idempotent and independent of the order in
     which downloads are applied.
+
+    A monthly download repeats only recent months, so stored rows dated before
+    the download's earliest day cannot collide with it: they are carried over
+    by a filter that reaches the scan, and only the recent slice is shuffled
+    for the merge. Finding that day is one small aggregate over the download.
     """
     rows = download.select(*HISTORY_COLUMNS)
-    if history is not None:
-        rows = history.select(*HISTORY_COLUMNS).unionByName(rows)
-    return latest_download(rows, list(HISTORY_KEY)).select(*HISTORY_COLUMNS)
+    if history is None:
+        return latest_download(rows, list(HISTORY_KEY)).select(*HISTORY_COLUMNS)
+    stored = history.select(*HISTORY_COLUMNS)
+    earliest = rows.agg(F.min("date")).first()[0]
+    if earliest is None:
+        return stored
+    older = stored.filter(F.col("date") < F.lit(earliest))
+    recent = stored.filter(F.col("date") >= F.lit(earliest)).unionByName(rows)
+    merged = latest_download(recent, list(HISTORY_KEY)).select(*HISTORY_COLUMNS)
+    return older.unionByName(merged)
 
 
 def refresh_observed_history(
@@ -147,9 +159,10 @@ def refresh_observed_history(
     """Write history merged with one download as a new version and read it back.
 
     The previous version is only read, so it stays readable; ``new_path`` must
-    not exist yet.
+    not exist yet. Rows are sorted by date within each file, so the next
+    refresh's date filter can skip whole row groups.
     """
     history = spark.read.parquet(previous_path) if previous_path else None
     merged = merge_observed_download(history, download)
-    merged.write.mode("errorifexists").parquet(new_path)
+    merged.sortWithinPartitions("date").write.mode("errorifexists").parquet(new_path)
     return spark.read.parquet(new_path)
