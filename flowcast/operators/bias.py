@@ -30,7 +30,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowcast.functions.flow import SECONDS_PER_DAY, is_missing, utc_month
+from flowcast.functions.flow import SECONDS_PER_DAY, is_missing, utc_day, utc_month
 from flowcast.operators.joins import join_lookup
 
 OBSERVED = "observed"
@@ -130,8 +130,9 @@ def _neighbour_knots(
     part: Sequence[str],
     value_axis: str,
     knot_axis: str,
-    salt_from: Sequence[str],
+    salt_from: Sequence,
     salt_buckets: int,
+    keep_salt: bool = False,
 ) -> DataFrame:
     """Attach to each value the nearest knots below (``_lo``) and above (``_hi``).
 
@@ -184,7 +185,8 @@ def _neighbour_knots(
         F.col("_lo.nx").isNotNull(),
         F.struct(F.col("_lo.nx").alias("x"), F.col("_lo.np").alias("p")),
     )
-    return found.withColumn("_hi", above).drop("_salt", "_axis", "_rank", "_knot", "_first")
+    dropped = ["_axis", "_rank", "_knot", "_first"] + ([] if keep_salt else ["_salt"])
+    return found.withColumn("_hi", above).drop(*dropped)
 
 
 def _curve_knots(curves: DataFrame, kind: str, id_col: str, id_type: str) -> DataFrame:
@@ -239,6 +241,7 @@ def from_probability(
     curves: DataFrame,
     label: str,
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    keep_partitioning: bool = False,
 ) -> DataFrame:
     """Map ``_p`` to flow on each station's observed curve; finish the correction.
 
@@ -246,6 +249,12 @@ def from_probability(
     ``label``, flow_m3s, ``_p`` and ``_sim_ok``. Output replaces flow_m3s by
     the corrected flow where both curves have two or more knots, and adds
     bias_corrected.
+
+    Values are spread over salt groups by issue date and UTC day, so all
+    values of one station, issue and day share a partition. With
+    ``keep_partitioning`` the output also carries ``month`` and ``_salt``;
+    grouping by them together with the station, issue and day keeps the
+    window's partitioning and needs no further shuffle.
     """
     p = F.col("_p")
     found = _neighbour_knots(
@@ -254,8 +263,9 @@ def from_probability(
         ["station_id", "month"],
         "_p",
         "knot_cdf",
-        ["reach_id", "issue_date", "valid_time", label],
+        [F.col("issue_date"), utc_day(F.col("valid_time"))],
         salt_buckets,
+        keep_salt=keep_partitioning,
     )
     lo, hi = F.col("_lo"), F.col("_hi")
     mapped = (
@@ -266,6 +276,7 @@ def from_probability(
         .otherwise(lo.x + (p - lo.p) * (hi.x - lo.x) / (hi.p - lo.p))
     )
     ok = F.col("_sim_ok") & (F.col("_n") >= 2)
+    extra = ["month", "_salt"] if keep_partitioning else []
     return found.select(
         "station_id",
         "reach_id",
@@ -274,6 +285,7 @@ def from_probability(
         label,
         F.when(ok, mapped).otherwise(F.col("flow_m3s")).alias("flow_m3s"),
         ok.alias("bias_corrected"),
+        *extra,
     )
 
 
@@ -283,15 +295,17 @@ def quantile_map(
     curves: DataFrame,
     label: str,
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    keep_partitioning: bool = False,
 ) -> DataFrame:
     """Correct reach-level forecast values for every resolved station of the reach.
 
     ``reach_values``: reach_id, issue_date, valid_time, ``label``, flow_m3s
-    (non-null). ``resolved``: station_id, reach_id.
+    (non-null). ``resolved``: station_id, reach_id. See
+    :func:`from_probability` for ``keep_partitioning``.
     """
     step1 = to_probability(reach_values, curves, label, salt_buckets)
     fanned = join_lookup(step1, resolved.select("station_id", "reach_id"), "reach_id")
-    return from_probability(fanned, curves, label, salt_buckets)
+    return from_probability(fanned, curves, label, salt_buckets, keep_partitioning)
 
 
 def simulated_vs_observed_monthly(

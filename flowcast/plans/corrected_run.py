@@ -3,9 +3,11 @@
 Correction is per station, so it happens before the daily roll-up: the
 reach's sub-daily members and statistics are mapped through the station's
 curves, turned back into wide rows and rolled up exactly like the
-uncorrected run. The corrected values are repartitioned once by station and
-issue date; that partitioning serves the per-timestep pivot, the daily
-roll-up and the join of members and statistics.
+uncorrected run. The second mapping window spreads a station's values over
+salt groups by issue date and day, so every value of a station, issue and day
+sits in one partition: the per-timestep pivot and the daily roll-up group by
+the window's partition keys as well and need no further shuffle of the
+sub-daily values.
 """
 
 from __future__ import annotations
@@ -69,6 +71,11 @@ def bias_correct_stats(
     return quantile_map(values, resolved, curves, "statistic", salt_buckets)
 
 
+# Partition keys of the second mapping window; grouping by them as well keeps
+# its partitioning, so the pivot and the daily roll-up need no shuffle.
+MAPPING_PARTITION = ("month", "_salt")
+
+
 def _wide_members(corrected: DataFrame) -> DataFrame:
     """Corrected long members back to one wide row per station timestep."""
     members = F.col("member")
@@ -77,7 +84,7 @@ def _wide_members(corrected: DataFrame) -> DataFrame:
         for m in ALL_MEMBERS
     ]
     flag = F.min(F.when(members <= max(ENSEMBLE_MEMBERS), F.col("bias_corrected")))
-    return corrected.groupBy(*STATION_SERIES, "valid_time").agg(
+    return corrected.groupBy(*STATION_SERIES, *MAPPING_PARTITION, "valid_time").agg(
         *cols, flag.alias("_corrected")
     )
 
@@ -90,7 +97,9 @@ def _wide_stats(corrected: DataFrame) -> DataFrame:
         for s in (*STAT_NAMES, HIGH_RES_STAT)
     ]
     flag = F.min(F.when(name != HIGH_RES_STAT, F.col("bias_corrected")))
-    return corrected.groupBy(*STATION_SERIES, "valid_time").agg(*cols, flag.alias("_corrected"))
+    return corrected.groupBy(*STATION_SERIES, *MAPPING_PARTITION, "valid_time").agg(
+        *cols, flag.alias("_corrected")
+    )
 
 
 def bias_corrected_forecast_run(
@@ -106,24 +115,24 @@ def bias_corrected_forecast_run(
     whose values were all mapped (false where a curve of the month lacked two
     knots, or the station has no history).
     """
-    members = bias_correct_ensembles(resolved, ensembles, curves, salt_buckets).repartition(
-        "station_id", "issue_date"
+    values = ensemble_forecast_scan(ensembles).select(
+        "reach_id", "issue_date", "valid_time", "member", "flow_m3s"
     )
+    members = quantile_map(values, resolved, curves, "member", salt_buckets, keep_partitioning=True)
     wide_m = complete_timesteps(_wide_members(members), ENSEMBLE_MEMBERS)
     daily_m = daily_member_volumes(
         wide_m,
-        STATION_SERIES,
+        [*STATION_SERIES, *MAPPING_PARTITION],
         ENSEMBLE_MEMBERS,
         extra_aggs=[F.min("_corrected").alias("_m_corrected")],
-    )
-    st = bias_correct_stats(resolved, stats, curves, salt_buckets).repartition(
-        "station_id", "issue_date"
-    )
+    ).drop(*MAPPING_PARTITION)
+    stat_values = stats_long(forecast_stats_scan(stats), ["reach_id", "issue_date", "valid_time"])
+    st = quantile_map(stat_values, resolved, curves, "statistic", salt_buckets, keep_partitioning=True)
     daily_s = daily_stats(
         _wide_stats(st),
-        STATION_SERIES,
+        [*STATION_SERIES, *MAPPING_PARTITION],
         extra_aggs=[F.min("_corrected").alias("_s_corrected")],
-    )
+    ).drop(*MAPPING_PARTITION)
     joined = attach_daily_stats(
         daily_m, daily_s, STATION_SERIES, ["_m_corrected"], ["_s_corrected"]
     )
