@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from flowcast.llm.line_dedup import drop_repeated_lines
+from flowcast.llm.near_duplicates import near_duplicates
 from flowcast.llm.packing import pack_sequences, token_pieces
 from flowcast.llm.substring_dedup import remove_repeated_passages
 from flowcast.llm.token_shards import read_token_shards, write_token_shards
@@ -40,6 +41,12 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose sets of three-word shingles overlap by 85 % or more."""
+    groups = near_duplicates(_table(spark, tables_dir, "documents"), shingle=3, percent=85)
+    return groups.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
 def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token ids of all documents, written as searchable shards and read back."""
     folder = new_run_dir(spark, "tokens")
