@@ -7,14 +7,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from flowcast.llm.documents import original_id, ranked_id, window_hashes, word_hashes
 
 _BUCKETS = 128
 _VALUE_BITS = 57
 _MANTISSA_BITS = 10
-_BLOCK = 512
+_BLOCK = 2048
 
 
 def shingles(text: str | None, size: int) -> np.ndarray:
@@ -55,17 +55,23 @@ def band_keys(sketches: np.ndarray, rows: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def may_reach(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, similarity: float) -> np.ndarray:
+def zero_chances(sizes: np.ndarray) -> np.ndarray:
+    """For sets of these sizes, how likely a register has 0, 1, 2... leading zeros."""
+    below = 2.0 ** -np.arange(_VALUE_BITS)
+    each = sizes[:, None] / _BUCKETS
+    return (1 - below / 2) ** each - (1 - below) ** each
+
+
+def may_reach(a: np.ndarray, b: np.ndarray, chances_a: np.ndarray, chances_b: np.ndarray, similarity: float) -> np.ndarray:
     """Whether two sketches' estimated similarity comes within five standard errors of the wanted one.
 
     Equal registers also occur by chance: two smallest hashes may have as many
-    leading zeros and then the same bits. That share is taken off first.
+    leading zeros (see :func:`zero_chances`) and then the same bits. That share
+    is taken off first.
     """
     used = np.maximum(((a > 0) | (b > 0)).sum(axis=-1), 1)
     equal = ((a == b) & (a > 0)).sum(axis=-1) / used
-    below = 2.0 ** -np.arange(_VALUE_BITS)
-    levels = [(1 - below / 2) ** (n[..., None] / _BUCKETS) - (1 - below) ** (n[..., None] / _BUCKETS) for n in (size_a, size_b)]
-    chance = (levels[0] * levels[1]).sum(axis=-1) / 2**_MANTISSA_BITS
+    chance = (chances_a * chances_b).sum(axis=-1) / 2**_MANTISSA_BITS
     estimate = (equal - chance) / (1 - chance)
     return estimate >= similarity - 5 * np.sqrt(similarity * (1 - similarity) / used)
 
@@ -107,12 +113,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def _similar(pairs: DataFrame, classes: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+def _overlap(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two shingle sets share at least that many hundredths of their union."""
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * common >= percent * (len(a) + len(b) - common)
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs of classes that are similar enough: first by their sketches, then by their full shingle sets."""
 
     @F.arrow_udf("boolean")
     def promising(a: pa.Array, b: pa.Array, size_a: pa.Array, size_b: pa.Array) -> pa.Array:
-        return pa.array(may_reach(_matrix(a), _matrix(b), size_a.to_numpy(), size_b.to_numpy(), percent / 100))
+        return pa.array(may_reach(_matrix(a), _matrix(b), *(zero_chances(n.to_numpy()) for n in (size_a, size_b)), percent / 100))
 
     @F.arrow_udf("boolean")
     def confirmed(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -121,74 +133,74 @@ def _similar(pairs: DataFrame, classes: DataFrame, documents: DataFrame, size: i
         for one, other in zip(a.to_pylist(), b.to_pylist()):
             if one != known:
                 known, own = one, shingles(one, size)
-            theirs = shingles(other, size)
-            common = len(np.intersect1d(own, theirs, assume_unique=True))
-            found.append(100 * common >= percent * (len(own) + len(theirs) - common))
+            found.append(_overlap(own, shingles(other, size), percent))
         return pa.array(found, pa.bool_())
 
-    sides = [classes.select(*(F.col(c).alias(f"{c}_{side}") for c in ("node", "id", "version", "n", "sketch"))) for side in "ab"]
-    near = (
-        pairs.join(sides[0], F.col("a") == F.col("node_a"))
-        .join(sides[1], F.col("b") == F.col("node_b"))
-        .where(promising("sketch_a", "sketch_b", "n_a", "n_b"))
-        .select("a", "b", "id_a", "version_a", "id_b", "version_b")
-        .checkpoint()
-    )
-    wanted = near.select(F.explode(F.array(*(F.struct(F.col(f"id_{s}").alias("id"), F.col(f"version_{s}").alias("version"), F.col(s).alias("node")) for s in "ab")))).select("col.*").distinct()
-    texts = documents.join(wanted, ["id", "version"]).select("node", "text").dropDuplicates(["node"]).checkpoint()
-    return (
-        near.select("a", "b")
-        .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-        .join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-        .where(confirmed("text_a", "text_b"))
-        .select("a", "b")
-        .checkpoint()
-    )
+    a, b = (texts.select(F.col("node").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("size", "sketch", "text"))) for x in "ab")
+    near = pairs.join(a, "a").join(b, "b").where(promising("sketch_a", "sketch_b", "size_a", "size_b"))
+    return near.where(confirmed("text_a", "text_b")).select("a", "b").checkpoint()
 
 
-def _across(members: DataFrame, labels: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
-    """Promising pairs that share a band but no component yet, and that no first round has compared.
+def _mixed(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members of bands that still hold several components, with their component as ``label``."""
+    labelled = members.join(labels, "node", "left").select("band", "node", F.coalesce("label", "node").alias("label"))
+    parts = labelled.groupBy("band", "label").agg(F.count("*").alias("n"))
+    bands = parts.groupBy("band").agg(F.sum("n").alias("n"), F.max(F.struct("n", "label")).alias("main"), F.count("*").alias("labels"))
+    return labelled.join(bands.where("labels > 1").select("band", "n", "main"), "band")
 
-    Members of a band are compared in blocks, by sketch; only promising pairs leave a task.
+
+def _last_links(mixed: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between the components that still share a band, from comparing all their members.
+
+    Members outside a band's main component visit all its members, block by
+    block. A task returns a link only if it joins what was apart there, so the
+    result is no longer than the input, however many pairs are similar.
     """
-    labelled = (
-        members.where("a != node and n > 2")
-        .join(labels, "node", "left")
-        .select("band", "node", F.coalesce("label", "node").alias("label"))
-    )
-    mixed = (
-        labelled.groupBy("band")
-        .agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n"))
-        .where("low < high")
-        .select("band", F.ceil(F.col("n") / _BLOCK).cast("int").alias("blocks"))
-    )
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    blocks = (
-        labelled.join(mixed, "band")
-        .join(classes.select("node", F.col("n").alias("size"), "sketch"), "node")
-        .select("band", "node", "label", "size", "sketch", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .groupBy("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-        .agg(F.collect_list(F.struct("node", "label", "size", "sketch", "own")).alias("members"))
-        .select("low", "high", "members")
+    here, guests = F.ceil(F.col("n") / _BLOCK), F.ceil((F.col("n") - F.col("main.n")) / _BLOCK)
+    member = F.struct("node", "label", "size", "sketch", "text").alias("member")
+    rows = mixed.join(texts, "node")
+
+    def block(count: Column) -> Column:
+        return F.pmod(F.xxhash64("node"), count)
+
+    stay = rows.select("band", block(here).alias("here"), F.explode(F.sequence(F.lit(0).cast("long"), guests - 1)).alias("guest"), F.lit(False).alias("visits"), member)
+    visit = rows.where("label != main.label").select(
+        "band", F.explode(F.sequence(F.lit(0).cast("long"), here - 1)).alias("here"), block(guests).alias("guest"), F.lit(True).alias("visits"), member
     )
+    met = stay.union(visit).groupBy("band", "here", "guest").agg(F.collect_list(F.struct("visits", "member")).alias("members"))
 
     @F.arrow_udf("array<struct<a: long, b: long>>")
-    def compared(low: pa.Array, high: pa.Array, groups: pa.Array) -> pa.Array:
-        found = []
-        for one, other, group in zip(low.to_pylist(), high.to_pylist(), groups):
-            rows = group.values
-            node, label, size, block = (rows.field(c).to_numpy() for c in ("node", "label", "size", "own"))
-            sketch = _matrix(rows.field("sketch"))
-            pairs = []
-            for i in np.flatnonzero(block == one):
-                j = np.flatnonzero((block == other) & (label != label[i]) & ((node > node[i]) if one == other else True))
-                j = j[may_reach(sketch[i], sketch[j], np.broadcast_to(size[i], len(j)), size[j], similarity)]
-                pairs += [{"a": int(node[i]), "b": int(node[x])} for x in j]
-            found.append(pairs)
-        return pa.array(found, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
-
-    pairs = blocks.select(F.explode(compared("low", "high", "members")).alias("pair"))
-    return pairs.select(F.least("pair.a", "pair.b").alias("a"), F.greatest("pair.a", "pair.b").alias("b")).distinct()
+    def compared(bands: pa.Array, groups: pa.Array) -> pa.Array:
+        links = [_joining_links(band, group.values, size, percent) for band, group in zip(bands.to_pylist(), groups)]
+        return pa.array(links, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
+
+    return met.select(F.explode(compared("band", "members")).alias("link")).select("link.*").distinct().checkpoint()
+
+
+def _joining_links(band: int, rows: pa.StructArray, size: int, percent: int) -> list[dict]:
+    """Links between visitors and others of a band that join two components. Pairs are left to the first band they share."""
+    visits = np.array(rows.field("visits").to_pylist(), bool)
+    node, label, sizes = (rows.field("member").field(c).to_numpy().copy() for c in ("node", "label", "size"))
+    sketch, text = _matrix(rows.field("member").field("sketch")), rows.field("member").field("text")
+    chances, bands = zero_chances(sizes), band_keys(sketch, band_rows(percent / 100))
+    sets: dict[int, np.ndarray] = {}
+
+    def own(i: int) -> np.ndarray:
+        if i not in sets:
+            sets[i] = shingles(text[i].as_py(), size)
+        return sets[i]
+
+    links = []
+    for i in np.flatnonzero(visits).tolist():
+        others = np.flatnonzero(~visits & (label != label[i]))
+        shared = bands[others] == bands[i]
+        others = others[bands[i][shared.argmax(axis=1)] == band]
+        others = others[may_reach(sketch[i], sketch[others], chances[i], chances[others], percent / 100)]
+        for j in others.tolist():
+            if label[i] != label[j] and _overlap(own(i), own(j), percent):
+                links.append({"a": int(node[i]), "b": int(node[j])})
+                label[label == label[j]] = label[i]
+    return links
 
 
 def near_duplicates(
@@ -210,12 +222,11 @@ def near_duplicates(
     Classes meet in bands of sketch registers; a pair at the threshold misses all
     bands with a chance under one in a million. In each band all classes are
     compared with one of them, which links large groups without comparing all
-    their pairs; then those that are still in different components are compared
-    with each other.
+    their pairs. Only where a band still holds several components are their members
+    compared with each other.
     """
     sketched = _sketched(documents, id_col, text_col, shingle).checkpoint()
     text = F.col(text_col)
-    texts = documents.select(ranked_id(F.col(id_col)).alias("id"), F.xxhash64(text).alias("version"), text.alias("text"))
     classes = (
         sketched.where("n > 0")
         .groupBy("node")
@@ -233,12 +244,17 @@ def near_duplicates(
     banded = classes.select("node", F.explode(bands("sketch")).alias("band"))
     shared = banded.groupBy("band").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1")
     members = banded.join(shared, "band").checkpoint()
+    meeting = members.select("node").distinct().join(classes.withColumnRenamed("n", "size"), "node")
+    texts = documents.select(ranked_id(F.col(id_col)).alias("id"), F.xxhash64(text).alias("version"), text.alias("text"))
+    texts = texts.join(meeting, ["id", "version"]).dropDuplicates(["node"]).select("node", "size", "sketch", "text").checkpoint()
+
     pairs = members.where("a != node").select("a", F.col("node").alias("b")).distinct()
-    links = _similar(pairs, classes, texts, shingle, percent)
+    links = _similar(pairs, texts, shingle, percent)
     labels = connected_components(links)
-    more = _across(members, labels, classes, percent / 100).checkpoint()
-    if not more.isEmpty():
-        labels = connected_components(links.union(_similar(more, classes, texts, shingle, percent)))
+    members = members.where("n > 2").select("band", "node")
+    mixed = _mixed(members, labels).checkpoint()
+    if not mixed.isEmpty():
+        labels = connected_components(links.union(_last_links(mixed, texts, shingle, percent)))
 
     # a text without words is a group of its own
     group = F.when(F.col("n") > 0, F.struct(F.coalesce("label", "node").alias("label"), F.lit(None).cast("long").alias("id")))
