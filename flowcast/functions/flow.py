@@ -108,8 +108,3 @@ def lead_day(day: Column, issue_date: Column) -> Column:
 def issue_month_label(issue_date: Column) -> Column:
     """Archive month of an issue, as ``MM_YYYY``."""
     return F.date_format(issue_date, "MM_yyyy")
-
-
-def compact_date(d: Column) -> Column:
-    """``yyyyMMdd`` stamp of a date, as used in archive file names."""
-    return F.date_format(d, "yyyyMMdd")

@@ -1,33 +1,24 @@
-"""Joins whose strategy depends on a measured size."""
+"""Joining forecasts with the stations they serve."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup side, in rows, that is shipped to every executor. Lookup
-# rows here are a station id and a reach id, well under 100 bytes each.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+# Tasks that share the forecasts of one key.
+DEFAULT_SPREAD = 16
 
 
 def join_lookup(
-    big: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str] | str,
-    how: str = "inner",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    big: DataFrame, lookup: DataFrame, on: str, spread_by: str = "issue_date", spread: int = DEFAULT_SPREAD
 ) -> DataFrame:
-    """Join a large table to a lookup, broadcasting the lookup only when it is small.
+    """Inner join of a large table with a lookup that may hold many rows for one key.
 
-    The lookup's rows are counted first. Up to ``max_broadcast_rows`` it is
-    broadcast, so the large side keeps its partitioning and is not shuffled;
-    beyond that the join is left to a shuffled sort-merge join, which adaptive
-    execution can still split when one key is hot.
+    Rows of a key are dealt out by ``spread_by`` into ``spread`` groups, and the
+    lookup is repeated for each group. So a key that serves many lookup rows is
+    multiplied in many tasks. Spark sends the lookup to all tasks where it knows
+    that it is small, and shuffles both sides otherwise.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError("the lookup must be the right side of an inner, left, semi or anti join")
-    if lookup.count() <= max_broadcast_rows:
-        return big.join(F.broadcast(lookup), on, how)
-    return big.join(lookup, on, how)
+    groups = F.sequence(F.lit(0), F.lit(spread - 1))
+    dealt = big.withColumn("_group", F.pmod(F.xxhash64(spread_by), F.lit(spread)).cast("int"))
+    return dealt.join(lookup.withColumn("_group", F.explode(groups)), [on, "_group"]).drop("_group")

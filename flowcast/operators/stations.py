@@ -33,9 +33,8 @@ def requested_stations(stations: DataFrame) -> DataFrame:
 def registry_reaches(registry: DataFrame) -> DataFrame:
     """One reach per registry station; a station with two reaches fails the job.
 
-    The check is an expression inside the plan, so it runs on the executors
-    as the registry is read and costs no separate pass. A pair repeated
-    verbatim counts once.
+    The check covers the whole registry, requested or not, and is a filter, so it
+    runs even if only rows are counted. A pair repeated verbatim counts once.
     """
     per_station = registry.groupBy("station_id").agg(
         F.min("reach_id").alias("_lo"), F.max("reach_id").alias("_hi")
@@ -45,29 +44,18 @@ def registry_reaches(registry: DataFrame) -> DataFrame:
         F.col("station_id"),
         F.lit(" has several registry reaches"),
     )
-    return per_station.select(
-        "station_id",
-        F.when(F.col("_lo") != F.col("_hi"), F.raise_error(message))
-        .otherwise(F.col("_lo"))
-        .cast("long")
-        .alias("reach_id"),
-    )
+    agree = F.when(F.col("_lo") != F.col("_hi"), F.raise_error(message).cast("boolean")).otherwise(F.lit(True))
+    return per_station.filter(agree).select("station_id", F.col("_lo").cast("long").alias("reach_id"))
 
 
 def reach_registry_scan(stations: DataFrame, registry: DataFrame) -> DataFrame:
     """Every requested station with its registry reach, or null."""
-    known = registry_reaches(
-        registry.join(requested_stations(stations), "station_id", "left_semi")
-    )
-    return requested_stations(stations).join(known, "station_id", "left")
+    return requested_stations(stations).join(registry_reaches(registry), "station_id", "left")
 
 
 def known_reach_lookup(stations: DataFrame, registry: DataFrame) -> DataFrame:
     """Requested stations that the registry assigns to a reach."""
-    known = registry_reaches(
-        registry.join(requested_stations(stations), "station_id", "left_semi")
-    )
-    return requested_stations(stations).join(known, "station_id", "inner")
+    return requested_stations(stations).join(registry_reaches(registry), "station_id", "inner")
 
 
 def station_catalog_scan(stations: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -138,7 +126,7 @@ def nearest_reach(
     latitude, longitude (rows lacking a coordinate are skipped). Output:
     station_id, reach_id, distance_km.
     """
-    grid = Grid(max_distance_km)
+    grid = Grid(max_distance_km + 0.0005)  # distances up to half a metre more round down to the limit
     limit_m = int(round(max_distance_km * 1000))
     probes = (
         located.filter(~is_missing(F.col("latitude")) & ~is_missing(F.col("longitude")))

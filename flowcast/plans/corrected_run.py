@@ -32,7 +32,12 @@ from flowcast.plans.forecast_run import (
     attach_daily_stats,
     ensemble_mean,
 )
-from flowcast.sources.forecasts import ensemble_forecast_scan, forecast_stats_scan, stats_long
+from flowcast.sources.forecasts import (
+    ensemble_forecast_scan,
+    forecast_stats_scan,
+    of_resolved_reaches,
+    stats_long,
+)
 
 STATION_SERIES = ("station_id", "reach_id", "issue_date")
 
@@ -48,7 +53,7 @@ def bias_correct_ensembles(
     Columns: station_id, reach_id, issue_date, valid_time, member, flow_m3s,
     bias_corrected.
     """
-    values = ensemble_forecast_scan(ensembles).select(
+    values = ensemble_forecast_scan(of_resolved_reaches(ensembles, resolved)).select(
         "reach_id", "issue_date", "valid_time", "member", "flow_m3s"
     )
     return quantile_map(values, resolved, curves, "member", salt_buckets)
@@ -66,7 +71,7 @@ def bias_correct_stats(
     flow_m3s, bias_corrected.
     """
     values = stats_long(
-        forecast_stats_scan(stats), ["reach_id", "issue_date", "valid_time"]
+        forecast_stats_scan(of_resolved_reaches(stats, resolved)), ["reach_id", "issue_date", "valid_time"]
     )
     return quantile_map(values, resolved, curves, "statistic", salt_buckets)
 
@@ -115,7 +120,7 @@ def bias_corrected_forecast_run(
     whose values were all mapped (false where a curve of the month lacked two
     knots, or the station has no history).
     """
-    values = ensemble_forecast_scan(ensembles).select(
+    values = ensemble_forecast_scan(of_resolved_reaches(ensembles, resolved)).select(
         "reach_id", "issue_date", "valid_time", "member", "flow_m3s"
     )
     members = quantile_map(values, resolved, curves, "member", salt_buckets, keep_partitioning=True)
@@ -126,7 +131,7 @@ def bias_corrected_forecast_run(
         ENSEMBLE_MEMBERS,
         extra_aggs=[F.min("_corrected").alias("_m_corrected")],
     ).drop(*MAPPING_PARTITION)
-    stat_values = stats_long(forecast_stats_scan(stats), ["reach_id", "issue_date", "valid_time"])
+    stat_values = stats_long(forecast_stats_scan(of_resolved_reaches(stats, resolved)), ["reach_id", "issue_date", "valid_time"])
     st = quantile_map(stat_values, resolved, curves, "statistic", salt_buckets, keep_partitioning=True)
     daily_s = daily_stats(
         _wide_stats(st),

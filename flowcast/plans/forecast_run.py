@@ -2,8 +2,7 @@
 
 Uncorrected forecasts depend only on the reach, so they are rolled up per
 reach first and handed to the stations afterwards; stations sharing a reach
-share that work. The station lookup is small and is broadcast after a size
-check, so the forecast side is never shuffled for the fan-out.
+share that work. Rows of other reaches are dropped before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -22,7 +21,13 @@ from flowcast.functions.flow import (
 )
 from flowcast.operators.daily import daily_member_volumes, daily_stats
 from flowcast.operators.joins import join_lookup
-from flowcast.sources.forecasts import SERIES_KEY, ensemble_forecast_scan, latest_ensembles, latest_stats
+from flowcast.sources.forecasts import (
+    SERIES_KEY,
+    ensemble_forecast_scan,
+    latest_ensembles,
+    latest_stats,
+    of_resolved_reaches,
+)
 
 DAILY_MEMBER_COLS = tuple(member_col(m, "m3d") for m in ENSEMBLE_MEMBERS)
 DAILY_STAT_COLS = tuple(stat_col(s, "m3d") for s in STAT_NAMES)
@@ -57,7 +62,7 @@ def station_forecast_fanout(resolved: DataFrame, ensembles: DataFrame) -> DataFr
     ``resolved`` holds station_id and reach_id. Output: station_id, reach_id,
     issue_date, valid_time, member, flow_m3s (members 1-52, NaN kept).
     """
-    long = ensemble_forecast_scan(ensembles)
+    long = ensemble_forecast_scan(of_resolved_reaches(ensembles, resolved))
     return join_lookup(long, resolved.select("station_id", "reach_id"), "reach_id").select(
         "station_id", "reach_id", "issue_date", "valid_time", "member", "flow_m3s"
     )
@@ -121,7 +126,7 @@ def daily_forecast_run(
     ensemble_01_m3d..ensemble_51_m3d, the five daily statistics, aligned, and
     bias_corrected (false).
     """
-    reach_daily = reach_daily_table(ensembles, stats)
+    reach_daily = reach_daily_table(*(of_resolved_reaches(feed, resolved) for feed in (ensembles, stats)))
     fanned = join_lookup(reach_daily, resolved.select("station_id", "reach_id"), "reach_id")
     return fanned.select(
         "station_id",

@@ -5,10 +5,16 @@ Each job takes a session and the folder that holds the input tables (see
 results (the archive, curves, refreshed history, validated feeds) write them
 under a fresh folder in the cluster's shared checkpoint folder and return
 what they read back.
+
+Jobs over station forecasts take ``issue_dates`` and ``station_ids``: a daily run
+names its date and reads nothing else; by default all are processed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,11 +32,22 @@ def _resolution(t: Tables) -> DataFrame:
     )
 
 
-def _resolved(t: Tables) -> DataFrame:
-    """Resolved stations, checkpointed once: every job reads them at least twice
-    (the size check of the lookup join and the join itself)."""
-    shared_dir(t.spark)
-    return stations.resolved_stations(_resolution(t)).checkpoint()
+def _resolved(t: Tables, station_ids: Sequence[str] | None = None) -> DataFrame:
+    """Resolved stations (all, or those asked for), stored once and read back.
+
+    Jobs read them several times, and Spark plans joins by the size of the table.
+    """
+    found = stations.resolved_stations(_resolution(t))
+    if station_ids is not None:
+        found = found.filter(F.col("station_id").isin(list(station_ids)))
+    out = new_run_dir(t.spark, "resolved-stations")
+    found.write.parquet(out)
+    return t.spark.read.schema("station_id string, reach_id bigint").parquet(out)
+
+
+def _feeds(t: Tables, issue_dates: Sequence[date] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Landed ensembles and statistics, of all issues or those asked for."""
+    return tuple(forecasts.restrict(feed, issue_dates) for feed in (t.forecast_ensembles(), t.forecast_stats()))
 
 
 def _observed(t: Tables) -> DataFrame:
@@ -166,12 +183,15 @@ def station_forecast_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast_run.station_forecast_fanout(_resolved(t), t.forecast_ensembles())
 
 
-def daily_forecast_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_forecast_run(
+    spark: SparkSession,
+    tables_dir: str,
+    issue_dates: Sequence[date] | None = None,
+    station_ids: Sequence[str] | None = None,
+) -> DataFrame:
     """The uncorrected 57-column daily forecast of every resolved station."""
     t = Tables(spark, tables_dir)
-    return forecast_run.daily_forecast_run(
-        _resolved(t), t.forecast_ensembles(), t.forecast_stats()
-    )
+    return forecast_run.daily_forecast_run(_resolved(t, station_ids), *_feeds(t, issue_dates))
 
 
 # Feed quality
@@ -303,13 +323,21 @@ def bias_correct_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corrected_run.bias_correct_stats(_resolved(t), t.forecast_stats(), curves)
 
 
-def bias_corrected_forecast_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The daily station forecast from bias-corrected members and statistics."""
+def bias_corrected_forecast_run(
+    spark: SparkSession,
+    tables_dir: str,
+    issue_dates: Sequence[date] | None = None,
+    station_ids: Sequence[str] | None = None,
+    curves: DataFrame | None = None,
+) -> DataFrame:
+    """The daily station forecast from bias-corrected members and statistics.
+
+    History changes once a month, so daily runs can pass the stored ``curves`` of
+    :func:`flow_duration_curve`; without them, curves are built anew.
+    """
     t = Tables(spark, tables_dir)
-    curves = _stored_curves(spark, t)
-    return corrected_run.bias_corrected_forecast_run(
-        _resolved(t), t.forecast_ensembles(), t.forecast_stats(), curves
-    )
+    curves = curves if curves is not None else _stored_curves(spark, t)
+    return corrected_run.bias_corrected_forecast_run(_resolved(t, station_ids), *_feeds(t, issue_dates), curves)
 
 
 def bias_correction_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -370,11 +398,15 @@ def archive_month_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def station_csv_sink(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    issue_dates: Sequence[date] | None = None,
+    station_ids: Sequence[str] | None = None,
 ) -> DataFrame:
     """Write the daily run as one CSV per station and issue; report each file."""
     out = out_dir or new_run_dir(spark, "archive")
-    return archive.station_csv_sink(daily_forecast_run(spark, tables_dir), out)
+    return archive.station_csv_sink(daily_forecast_run(spark, tables_dir, issue_dates, station_ids), out)
 
 
 def forecast_archive_scan(
@@ -387,7 +419,10 @@ def forecast_archive_scan(
 
 
 def monthly_archive_sink(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    issue_dates: Sequence[date] | None = None,
 ) -> DataFrame:
     """Store the daily run as a table partitioned by issue month and issue date.
 
@@ -395,7 +430,7 @@ def monthly_archive_sink(
     dates it produced and leaves every other partition in place.
     """
     out = out_dir or new_run_dir(spark, "monthly-archive")
-    run = daily_forecast_run(spark, tables_dir)
+    run = daily_forecast_run(spark, tables_dir, issue_dates)
     # Rebalancing groups rows by partition value but lets adaptive execution
     # split a heavy issue date (a backfill day) over several tasks and files.
     (
@@ -418,17 +453,16 @@ def forecast_pipeline(
     tables_dir: str,
     out_dir: str | None = None,
     bias_corrected: bool = True,
+    issue_dates: Sequence[date] | None = None,
+    station_ids: Sequence[str] | None = None,
 ) -> DataFrame:
     """Stations to finished lake-model files: resolve, correct (optional), roll up, write.
 
     Returns the sink's report of every station and issue date.
     """
     out = out_dir or new_run_dir(spark, "pipeline")
-    run = (
-        bias_corrected_forecast_run(spark, tables_dir)
-        if bias_corrected
-        else daily_forecast_run(spark, tables_dir)
-    )
+    job = bias_corrected_forecast_run if bias_corrected else daily_forecast_run
+    run = job(spark, tables_dir, issue_dates, station_ids)
     return archive.station_csv_sink(run, f"{out}/archive")
 
 

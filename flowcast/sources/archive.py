@@ -233,5 +233,5 @@ def forecast_archive_scan(
         "issue_month",
         "date",
         F.regexp_extract("cell.name", series_pattern, 1).alias("series"),
-        F.col("cell.text").cast("double").alias("value_m3d"),
+        F.col("cell.text").try_cast("double").alias("value_m3d"),
     )

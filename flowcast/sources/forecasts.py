@@ -45,6 +45,11 @@ def restrict(
     return df
 
 
+def of_resolved_reaches(feed: DataFrame, resolved: DataFrame) -> DataFrame:
+    """The rows of a feed whose reach serves a station; others need not be moved or rolled up."""
+    return feed.join(resolved.select("reach_id").distinct(), "reach_id", "left_semi")
+
+
 def latest_landing(
     df: DataFrame,
     series: Sequence[str] = SERIES_KEY,

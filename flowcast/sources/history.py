@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowcast.operators.joins import join_lookup
 from flowcast.operators.stations import requested_stations
 
 FLOW_FILE_SUFFIX = "FLOW_cmd.csv"
@@ -88,9 +87,7 @@ def observed_flow_scan(stations: DataFrame, observed: DataFrame) -> DataFrame:
     qualifier, downloaded_on.
     """
     files = station_history_files(stations, observed)
-    rows = join_lookup(
-        observed.select(*HISTORY_COLUMNS), files, "source_file"
-    )
+    rows = observed.select(*HISTORY_COLUMNS).join(files, "source_file")
     return latest_download(rows, ["station_id", "source_file", "date"]).select(
         "station_id", "source_file", "date", "flow_cmd", "qualifier", "downloaded_on"
     )

@@ -21,7 +21,6 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowcast.plans.forecast_run import RUN_COLUMNS, RUN_SCHEMA, daily_forecast_run
@@ -30,6 +29,7 @@ from flowcast.plans.forecast_run import RUN_COLUMNS, RUN_SCHEMA, daily_forecast_
 def _landed_issue_dates(
     spark: SparkSession, folder: str, schema: StructType, max_files: int | None
 ) -> DataFrame:
+from flowcast.sources.forecasts import restrict
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -57,14 +57,10 @@ def update_daily_forecasts(
     ).unionByName(_landed_issue_dates(spark, stats_landing, stats_schema, max_files_per_trigger))
 
     def rebuild(batch: DataFrame, batch_id: int) -> None:
-        # At most one row per calendar day, so the broadcast stays tiny.
-        dates = batch.select("issue_date").distinct()
-        ensembles = spark.read.schema(ens_schema).parquet(ensembles_landing).join(
-            F.broadcast(dates), "issue_date", "left_semi"
-        )
-        stats = spark.read.schema(stats_schema).parquet(stats_landing).join(
-            F.broadcast(dates), "issue_date", "left_semi"
-        )
+        # At most one per calendar day; as literals they reach the scans.
+        dates = [row.issue_date for row in batch.select("issue_date").distinct().collect()]
+        ensembles = restrict(spark.read.schema(ens_schema).parquet(ensembles_landing), dates)
+        stats = restrict(spark.read.schema(stats_schema).parquet(stats_landing), dates)
         run = daily_forecast_run(resolved, ensembles, stats)
         (
             run.hint("rebalance", "issue_date")

@@ -7,6 +7,7 @@ from flowcast.plans import jobs
 from flowcast.sources import forecasts
 from flowcast.sources.tables import Tables
 from flowcast.operators import daily
+from flowcast.operators.joins import join_lookup
 from support import tables_dir
 
 SLOW_PATHS = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -63,6 +64,30 @@ def test_runs_stay_in_the_jvm_and_never_pair_everything(spark):
             assert slow not in plan, (job.__name__, slow)
 
 
+def test_other_reaches_are_dropped_before_the_first_shuffle(spark):
+    for job in (jobs.daily_forecast_run, jobs.bias_corrected_forecast_run):
+        lines = plan_text(job(spark, tables_dir("sf0.01"), issue_dates=[dt.date(2026, 4, 2)])).split("\n")
+        for feed in ("ensemble_01_m3s", "flow_max_m3s"):
+            scan = next(i for i, line in enumerate(lines) if "FileScan parquet" in line and feed in line)
+            assert "issue_date" in lines[scan].split("PushedFilters")[1]
+            above = lines[:scan][::-1]
+            semi = next(i for i, line in enumerate(above) if "LeftSemi" in line)
+            assert not any("Exchange hashpartitioning" in line for line in above[:semi])
+
+
+def test_shuffled_fan_out_spreads_a_shared_reach(spark):
+    big = spark.createDataFrame([(1, dt.date(2026, 4, d), d) for d in range(1, 29)], "reach_id long, issue_date date, n int")
+    lookup = spark.createDataFrame([(1, f"S{i}") for i in range(9)], "reach_id long, station_id string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        joined = join_lookup(big, lookup, "reach_id")
+        assert "SortMergeJoin [reach_id" in plan_text(joined) and "_group" in exchanges(plan_text(joined))[0]
+        rows = {tuple(r) for r in joined.select("station_id", "n").collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert rows == {(f"S{i}", d) for i in range(9) for d in range(1, 29)}
+
+
 def test_station_fan_out_is_a_broadcast_join(spark):
     plan = plan_text(jobs.daily_forecast_run(spark, tables_dir("sf0.01")))
     assert "BroadcastHashJoin [reach_id" in plan

@@ -60,6 +60,22 @@ def test_two_registry_reaches_fail_the_job(spark):
         stations.reach_registry_scan(req, reg).collect()
 
 
+@pytest.mark.parametrize("requested", ["A_S", "B_S"])
+def test_a_registry_conflict_fails_the_job_even_when_only_counted(spark, requested):
+    req, reg, _, _ = frames(spark, [requested], [("A_S", 7), ("A_S", 8), ("B_S", 9)], [], [])
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        stations.known_reach_lookup(req, reg).count()
+
+
+def test_distances_that_round_to_the_limit_match(spark):
+    degrees = 1 / (6371 * math.pi / 180)
+    start = 10 * degrees * 300 - 90 - 1e-7
+    located = spark.createDataFrame([("A", start, -81.0)], "station_id string, latitude double, longitude double")
+    for km, expected in ((10.0003, 1), (10.001, 0)):
+        reaches = spark.createDataFrame([(5, start + km * degrees, -81.0)], "reach_id bigint, latitude double, longitude double")
+        assert stations.nearest_reach(located, reaches).count() == expected
+
+
 def test_repeated_registry_pair_counts_once(spark):
     req, reg, _, _ = frames(spark, ["A_S"], [("A_S", 7), ("A_S", 7)], [], [])
     assert [tuple(r) for r in stations.reach_registry_scan(req, reg).collect()] == [("A_S", 7)]
