@@ -33,23 +33,28 @@ class WaveletMatrix:
     def from_ids(cls, ids: np.ndarray) -> WaveletMatrix:
         """Build the planes of unsigned ids."""
         planes, zeros = [], []
+        ids = ids.astype(np.min_scalar_type(ids.max(initial=0)))
         for bit in reversed(range(int(ids.max(initial=0)).bit_length())):
-            is_one = (ids >> bit & 1).astype(bool)
+            is_one = (ids & ids.dtype.type(1 << bit)) != 0
             packed = np.zeros(-(-len(ids) // 64) * 8, np.uint8)
             packed[: -(-len(ids) // 8)] = np.packbits(is_one, bitorder="little")
             planes.append(packed.view("<u8"))
-            zeros.append(len(ids) - int(is_one.sum()))
-            ids = np.concatenate([ids[~is_one], ids[is_one]])
+            zeros.append(len(ids) - int(np.count_nonzero(is_one)))
+            below = np.empty_like(ids)
+            np.compress(~is_one, ids, out=below[: zeros[-1]])
+            np.compress(is_one, ids, out=below[zeros[-1] :])
+            ids = below
         return cls(len(ids), planes, zeros)
 
     def to_ids(self) -> np.ndarray:
         """All ids in order."""
-        ids = np.zeros(self.size, np.uint32)
+        kind = np.min_scalar_type((1 << len(self.planes)) - 1)
+        ids = np.zeros(self.size, kind)
         for bit, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros))):
-            is_one = np.unpackbits(plane.view(np.uint8), count=self.size, bitorder="little").astype(bool)
+            is_one = np.unpackbits(plane.view(np.uint8), count=self.size, bitorder="little").view(bool)
             upper = np.empty_like(ids)
             upper[~is_one] = ids[:zeros]
-            upper[is_one] = ids[zeros:] | np.uint32(1 << bit)
+            upper[is_one] = ids[zeros:] | kind.type(1 << bit)
             ids = upper
         return ids
 
