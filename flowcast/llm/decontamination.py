@@ -20,7 +20,7 @@ _TEXTS_AT_ONCE = 500
 
 def plain_words(text: str | None) -> np.ndarray:
     """Hashes of a text's words in lower case, without punctuation."""
-    return word_hashes([w.encode() for w in _WORD.findall((text or "").lower())])
+    return word_hashes(_WORD.findall((text or "").lower()))
 
 
 def edit_distance(pattern: list[int], text: list[int], anywhere: bool) -> tuple[int, int]:

@@ -43,7 +43,7 @@ class _HashedWords(dict):
 _HASHED_WORDS = _HashedWords()
 
 
-def word_hashes(words: list[bytes]) -> np.ndarray:
+def word_hashes(words: list[bytes] | list[str]) -> np.ndarray:
     """The 64-bit hash of each word."""
     return np.fromiter(map(_HASHED_WORDS.__getitem__, words), np.uint64, len(words))
 

@@ -21,7 +21,7 @@ _REPEATED = np.uint64(0x5851F42D4C957F2D)
 
 def ngram_buckets(text: str | None) -> np.ndarray:
     """Distinct hash buckets of a text's words and signs; endless repeats of a word read as one sign."""
-    words = word_hashes([x.encode() for x in _TOKEN.findall((text or "").lower())])
+    words = word_hashes(_TOKEN.findall((text or "").lower()))
     if len(words) >= _RUN:
         same = np.lib.stride_tricks.sliding_window_view(words[1:] == words[:-1], _RUN - 1).all(axis=1)
         words[_RUN - 1 :][same] = _REPEATED
