@@ -63,12 +63,8 @@ def daily_member_volumes(
     latest_wide: DataFrame,
     keys: Sequence[str] = SERIES_KEY,
     members: Sequence[int] = ENSEMBLE_MEMBERS,
-    extra_aggs: Sequence[F.Column] = (),
 ) -> DataFrame:
-    """Wide daily volumes: keys, date, ``ensemble_NN_m3d`` for each member.
-
-    ``extra_aggs`` are computed in the same aggregate, over the same rows.
-    """
+    """Wide daily volumes: keys, date, ``ensemble_NN_m3d`` for each member."""
     complete = complete_timesteps(latest_wide, members).withColumn(
         "date", utc_day(F.col("valid_time"))
     )
@@ -78,7 +74,7 @@ def daily_member_volumes(
         )
         for m in members
     ]
-    return complete.groupBy(*keys, "date").agg(*aggs, *extra_aggs)
+    return complete.groupBy(*keys, "date").agg(*aggs)
 
 
 def daily_ensembles(

@@ -2,10 +2,10 @@
 
 Correction is per station, so it happens before the daily roll-up: the
 reach's sub-daily members and statistics are mapped through the station's
-curves, turned back into wide rows and rolled up exactly like the
-uncorrected run. The second mapping window spreads a station's values over
+curves and then rolled up by the same rules as the uncorrected run. Incomplete
+timesteps and the high-resolution member go before the mapping. The second mapping window spreads a station's values over
 salt groups by issue date and day, so every value of a station, issue and day
-sits in one partition: the per-timestep pivot and the daily roll-up group by
+sits in one partition: the daily roll-up and the pivot group by
 the window's partition keys as well and need no further shuffle of the
 sub-daily values.
 """
@@ -16,16 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowcast.functions.flow import (
-    ALL_MEMBERS,
     ENSEMBLE_MEMBERS,
-    HIGH_RES_STAT,
     STAT_NAMES,
+    daily_volume,
+    hourly_volume,
     issue_month_label,
     member_col,
     stat_col,
+    utc_day,
 )
 from flowcast.operators.bias import DEFAULT_SALT_BUCKETS, quantile_map
-from flowcast.operators.daily import complete_timesteps, daily_member_volumes, daily_stats
+from flowcast.operators.daily import daily_stats, drop_incomplete_timesteps
 from flowcast.plans.forecast_run import (
     DAILY_MEMBER_COLS,
     DAILY_STAT_COLS,
@@ -35,6 +36,7 @@ from flowcast.plans.forecast_run import (
 from flowcast.sources.forecasts import (
     ensemble_forecast_scan,
     forecast_stats_scan,
+    latest_ensembles,
     of_resolved_reaches,
     stats_long,
 )
@@ -81,17 +83,25 @@ def bias_correct_stats(
 MAPPING_PARTITION = ("month", "_salt")
 
 
-def _wide_members(corrected: DataFrame) -> DataFrame:
-    """Corrected long members back to one wide row per station timestep."""
-    members = F.col("member")
+def _daily_members(corrected: DataFrame) -> DataFrame:
+    """Daily volumes of corrected members, one wide row per station, issue and day.
+
+    Members are averaged while long, so only daily values are turned into columns.
+    """
+    day = [*STATION_SERIES, *MAPPING_PARTITION, "date"]
+    volumes = (
+        corrected.withColumn("date", utc_day(F.col("valid_time")))
+        .groupBy(*day, "member")
+        .agg(
+            daily_volume(F.avg(hourly_volume(F.col("flow_m3s")))).alias("flow_m3d"),
+            F.min("bias_corrected").alias("bias_corrected"),
+        )
+    )
     cols = [
-        F.first(F.when(members == m, F.col("flow_m3s")), ignorenulls=True).alias(member_col(m))
-        for m in ALL_MEMBERS
+        F.first(F.when(F.col("member") == m, F.col("flow_m3d")), ignorenulls=True).alias(member_col(m, "m3d"))
+        for m in ENSEMBLE_MEMBERS
     ]
-    flag = F.min(F.when(members <= max(ENSEMBLE_MEMBERS), F.col("bias_corrected")))
-    return corrected.groupBy(*STATION_SERIES, *MAPPING_PARTITION, "valid_time").agg(
-        *cols, flag.alias("_corrected")
-    )
+    return volumes.groupBy(*day).agg(*cols, F.min("bias_corrected").alias("_m_corrected")).drop(*MAPPING_PARTITION)
 
 
 def _wide_stats(corrected: DataFrame) -> DataFrame:
@@ -99,11 +109,10 @@ def _wide_stats(corrected: DataFrame) -> DataFrame:
     name = F.col("statistic")
     cols = [
         F.first(F.when(name == s, F.col("flow_m3s")), ignorenulls=True).alias(stat_col(s))
-        for s in (*STAT_NAMES, HIGH_RES_STAT)
+        for s in STAT_NAMES
     ]
-    flag = F.min(F.when(name != HIGH_RES_STAT, F.col("bias_corrected")))
     return corrected.groupBy(*STATION_SERIES, *MAPPING_PARTITION, "valid_time").agg(
-        *cols, flag.alias("_corrected")
+        *cols, F.min("bias_corrected").alias("_corrected")
     )
 
 
@@ -120,18 +129,12 @@ def bias_corrected_forecast_run(
     whose values were all mapped (false where a curve of the month lacked two
     knots, or the station has no history).
     """
-    values = ensemble_forecast_scan(of_resolved_reaches(ensembles, resolved)).select(
-        "reach_id", "issue_date", "valid_time", "member", "flow_m3s"
-    )
+    values = drop_incomplete_timesteps(latest_ensembles(of_resolved_reaches(ensembles, resolved), ENSEMBLE_MEMBERS))
     members = quantile_map(values, resolved, curves, "member", salt_buckets, keep_partitioning=True)
-    wide_m = complete_timesteps(_wide_members(members), ENSEMBLE_MEMBERS)
-    daily_m = daily_member_volumes(
-        wide_m,
-        [*STATION_SERIES, *MAPPING_PARTITION],
-        ENSEMBLE_MEMBERS,
-        extra_aggs=[F.min("_corrected").alias("_m_corrected")],
-    ).drop(*MAPPING_PARTITION)
-    stat_values = stats_long(forecast_stats_scan(of_resolved_reaches(stats, resolved)), ["reach_id", "issue_date", "valid_time"])
+    daily_m = _daily_members(members)
+    stat_values = stats_long(
+        forecast_stats_scan(of_resolved_reaches(stats, resolved)), ["reach_id", "issue_date", "valid_time"], STAT_NAMES
+    )
     st = quantile_map(stat_values, resolved, curves, "statistic", salt_buckets, keep_partitioning=True)
     daily_s = daily_stats(
         _wide_stats(st),
