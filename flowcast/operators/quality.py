@@ -7,7 +7,7 @@ Row-level counts are pre-aggregated before any wider grouping.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowcast.functions.flow import (
@@ -85,19 +85,23 @@ def validate_landings(
     status is the first that applies: 'unknown_reach', 'off_grid',
     'superseded' (a later landing of the series exists), 'no_stats' (no
     statistics for the series at all), else 'accepted'. All wide columns are
-    kept so that accepted rows can be stored as the clean feed.
+    kept so that accepted rows can be stored as the clean feed. What depends on
+    the series alone is worked out once per series and joined to its rows.
     """
     key = [*TIMESTEP_KEY, "landed_at"]
     rows = ensembles.dropDuplicates(key)
-    latest = F.max("landed_at").over(Window.partitionBy(*SERIES_KEY))
     stats_series = stats.select(*SERIES_KEY).distinct().withColumn("_has_stats", F.lit(True))
     known = reaches.select("reach_id").distinct().withColumn("_known", F.lit(True))
     members = [member_col(m) for m in ENSEMBLE_MEMBERS]
-    checked = (
-        rows.withColumn("_latest", latest)
+    series = (
+        ensembles.groupBy(*SERIES_KEY)
+        .agg(F.max("landed_at").alias("_latest"))
         .join(known, "reach_id", "left")
         .join(stats_series, list(SERIES_KEY), "left")
+        .withColumnsRenamed({"reach_id": "_reach", "issue_date": "_issue"})
     )
+    same_series = F.col("reach_id").eqNullSafe(F.col("_reach")) & F.col("issue_date").eqNullSafe(F.col("_issue"))
+    checked = rows.join(series, same_series)
     status = (
         F.when(F.col("_known").isNull(), F.lit("unknown_reach"))
         .when(~on_grid(F.col("valid_time"), F.col("issue_date")), F.lit("off_grid"))

@@ -207,26 +207,20 @@ def forecast_landing_validation(
 ) -> DataFrame:
     """Validate landed ensemble rows; store accepted rows and quarantine the rest.
 
-    The validated rows are checkpointed once, then written as two tables:
-    ``clean`` (accepted rows, wide, as landed) and ``quarantine`` (all other
-    rows with their status). Returns the status of every distinct landed row,
-    read back from both tables.
+    All rows are written once, as landed, with their status, to ``landings``
+    in the output folder: accepted ones in the partition ``feed=clean``, all
+    others in ``feed=quarantine``. Read the folder and filter on ``feed``: a
+    partition without rows has no folder of its own. Returns the status of every distinct landed
+    row, read back from there.
     """
     t = Tables(spark, tables_dir)
-    shared_dir(spark)
-    out = out_dir or new_run_dir(spark, "landing-validation")
-    checked = quality.validate_landings(
-        t.forecast_ensembles(), t.forecast_stats(), t.reaches()
-    ).checkpoint()
-    accepted = F.col("status") == "accepted"
-    checked.filter(accepted).drop("status").write.mode("errorifexists").parquet(f"{out}/clean")
-    checked.filter(~accepted).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    keys = ["reach_id", "issue_date", "valid_time", "landed_at"]
-    clean = spark.read.parquet(f"{out}/clean").select(
-        *keys, F.lit("accepted").alias("status"), "n_missing"
+    landings = f"{out_dir or new_run_dir(spark, 'landing-validation')}/landings"
+    feed = F.when(F.col("status") == "accepted", "clean").otherwise("quarantine")
+    checked = quality.validate_landings(t.forecast_ensembles(), t.forecast_stats(), t.reaches()).withColumn("feed", feed)
+    checked.write.mode("errorifexists").partitionBy("feed").parquet(landings)
+    return spark.read.schema(checked.schema).parquet(landings).select(
+        "reach_id", "issue_date", "valid_time", "landed_at", "status", "n_missing"
     )
-    held = spark.read.parquet(f"{out}/quarantine").select(*keys, "status", "n_missing")
-    return clean.unionByName(held)
 
 
 def stats_member_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:

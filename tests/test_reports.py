@@ -1,11 +1,13 @@
 """Reports without an exact SQL statement, checked against brute force."""
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 
 from flowcast.plans import jobs
 from flowcast.plans.forecast_run import DAILY_MEMBER_COLS
-from support import tables_dir
+from support import ensemble_frame, stats_frame, tables_dir, ts
 
 
 def _crps_pairwise(members: np.ndarray, y: float) -> float:
@@ -56,3 +58,20 @@ def test_spread_report_equals_numpy(spark):
     for c in ("mean_spread_m3d", "mean_abs_error_m3d", "share_inside_range"):
         np.testing.assert_allclose(merged[c], merged[f"{c}_exp"], rtol=1e-9)
     assert (merged["n_pairs"] == merged["n_pairs_exp"]).all()
+
+
+def test_accepted_and_quarantined_landings_are_stored_apart(spark, scratch_dir):
+    day = dt.date(2026, 4, 1)
+    row = lambda reach, hour, landed=9: {"reach_id": reach, "valid_time": ts(day, hour), "landed_at": ts(day, landed), "fill": 1.0}
+    landed = [row(1, 0), row(1, 0), row(1, 0, 12), row(1, 100, 12), row(2, 0), row(3, 0)]
+    ensemble_frame(spark, landed).write.parquet(f"{scratch_dir}/forecast_ensembles.parquet")
+    stats_frame(spark, [{"reach_id": r, "valid_time": ts(day)} for r in (1, 3)]).write.parquet(f"{scratch_dir}/forecast_stats.parquet")
+    spark.createDataFrame([(1,), (2,)], "reach_id long").write.parquet(f"{scratch_dir}/reaches.parquet")
+
+    found = jobs.forecast_landing_validation(spark, scratch_dir, f"{scratch_dir}/out")
+    stored = spark.read.parquet(f"{scratch_dir}/out/landings")
+    clean = stored.where("feed = 'clean'").select("reach_id", "landed_at", "ensemble_51_m3s").collect()
+    assert [(r[0], r[2]) for r in clean] == [(1, 1.0)]
+    held = stored.where("feed = 'quarantine'").select("reach_id", "status").collect()
+    assert sorted(map(tuple, held)) == [(1, "off_grid"), (1, "superseded"), (2, "no_stats"), (3, "unknown_reach")]
+    assert found.count() == 5
