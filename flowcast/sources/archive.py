@@ -109,7 +109,8 @@ def station_csv_sink(
     ``run`` is a daily station forecast (station_id, issue_date, date, member
     and statistic columns, aligned). A series with any misaligned day is not
     written. Files already present for a written series are replaced; other
-    files are left alone. Returns one row per station and issue date:
+    files are left alone, also that of a series that was written before and is
+    misaligned now (``written`` is false for it). Returns one row per station and issue date:
     station_id, issue_date, folder, file_name, n_rows, written.
     """
     spark = run.sparkSession

@@ -5,10 +5,11 @@ Spark's file writers choose their own file names, so this sink is a Python
 data source: rows arrive as Arrow batches, partitioned by station and issue
 date and sorted by day, and each task writes the files of its own series.
 
-Every file is written to a uniquely named temporary file in its folder and
-renamed into place, so a retried or speculative task replaces a file whole and
-a rewrite replaces the previous file. The target must be a filesystem path
-that every executor can reach (a shared mount).
+Tasks write below a hidden folder of the run inside the target. Once all have
+succeeded, the files of the attempts that count are renamed into place, each
+replacing its previous version; a failed job leaves the archive as it was. The
+target must be a filesystem path that the driver and every executor can reach
+(a shared mount).
 
 This module imports nothing from the rest of the package, so the writer can
 be shipped to executors by value.
@@ -17,6 +18,7 @@ be shipped to executors by value.
 from __future__ import annotations
 
 import os
+import shutil
 import uuid
 
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
@@ -26,8 +28,10 @@ KEY_COLUMNS = ("station_id", "issue_date")
 
 
 class FilesWritten(WriterCommitMessage):
-    def __init__(self, n_files: int):
-        self.n_files = n_files
+    """The folder that holds the files of one task attempt."""
+
+    def __init__(self, folder: str):
+        self.folder = folder
 
 
 def _strip_scheme(path: str) -> str:
@@ -42,35 +46,29 @@ class StationCsvWriter(DataSourceArrowWriter):
 
     def __init__(self, options: dict):
         self.root = _strip_scheme(options["path"]).rstrip("/")
+        self.pending = os.path.join(self.root, f".writing-{uuid.uuid4().hex}")
         self.folder_prefix = options.get("folder_prefix", "forecasted_boundary")
         self.source_tag = options.get("source_tag", "geoglows")
         self.columns = options["columns"].split("\t")
         self.header = options["header"].split("\t")
 
-    def _write_series(self, frame) -> None:
+    def _write_series(self, attempt: str, frame) -> None:
         station = frame["station_id"].iloc[0]
         issue = frame["issue_date"].iloc[0]
-        folder = os.path.join(self.root, f"{self.folder_prefix}_{issue:%m_%Y}")
+        folder = os.path.join(attempt, f"{self.folder_prefix}_{issue:%m_%Y}")
         name = f"{station}_FLOW_cmd_{self.source_tag}_{issue:%Y%m%d}.csv"
         os.makedirs(folder, exist_ok=True)
         body = frame[self.columns].copy()
         body["date"] = body["date"].map(lambda d: f"{d:%Y-%m-%d}")
         body.columns = self.header
-        final = os.path.join(folder, name)
-        temp = os.path.join(folder, f".{name}.{uuid.uuid4().hex}.tmp")
-        try:
-            with open(temp, "w", encoding="utf-8", newline="\n") as out:
-                body.to_csv(out, index=False, lineterminator="\n")
-            os.replace(temp, final)
-        finally:
-            if os.path.exists(temp):
-                os.remove(temp)
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="\n") as out:
+            body.to_csv(out, index=False, lineterminator="\n")
 
     def write(self, iterator):
         import pandas as pd
 
+        attempt = os.path.join(self.pending, uuid.uuid4().hex)
         pending = None
-        n_files = 0
         for batch in iterator:
             frame = batch.to_pandas()
             if pending is not None and len(pending):
@@ -82,18 +80,22 @@ class StationCsvWriter(DataSourceArrowWriter):
             )
             pending = frame[last]
             for _, series in frame[~last].groupby(list(KEY_COLUMNS), sort=False):
-                self._write_series(series)
-                n_files += 1
+                self._write_series(attempt, series)
         if pending is not None and len(pending):
-            self._write_series(pending)
-            n_files += 1
-        return FilesWritten(n_files)
+            self._write_series(attempt, pending)
+        return FilesWritten(attempt)
 
     def commit(self, messages) -> None:
-        return None
+        for message in messages:
+            for folder, _, names in os.walk(message.folder):
+                target = os.path.join(self.root, os.path.relpath(folder, message.folder))
+                os.makedirs(target, exist_ok=True)
+                for name in names:
+                    os.replace(os.path.join(folder, name), os.path.join(target, name))
+        shutil.rmtree(self.pending, ignore_errors=True)
 
     def abort(self, messages) -> None:
-        return None
+        shutil.rmtree(self.pending, ignore_errors=True)
 
 
 class StationCsvDataSource(DataSource):

@@ -5,9 +5,11 @@ import os
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 from flowcast.plans.forecast_run import DAILY_MEMBER_COLS, DAILY_STAT_COLS
 from flowcast.sources import archive
+from flowcast.sources.station_csv import StationCsvWriter
 
 ISSUE = dt.date(2026, 4, 30)
 
@@ -75,6 +77,26 @@ def test_misaligned_series_is_not_written_and_rewrite_replaces(spark, scratch_di
     assert [f for f in os.listdir(folder) if f.endswith(".tmp")] == []
 
 
+def test_files_appear_on_commit_and_an_aborted_run_leaves_none(scratch_dir):
+    frame = pd.DataFrame({"station_id": ["A_S", "A_S", "B_S"], "issue_date": [ISSUE] * 3, "date": [ISSUE] * 3, "x": [1.0, 2.0, 3.0]})
+    batches = [pa.RecordBatch.from_pandas(frame[:1]), pa.RecordBatch.from_pandas(frame[1:])]
+    options = {"path": scratch_dir, "columns": "date\tx", "header": "date\tflow"}
+    folder = os.path.join(scratch_dir, "forecasted_boundary_04_2026")
+
+    failed = StationCsvWriter(options)
+    written = failed.write(iter(batches))
+    assert not os.path.exists(folder)
+    failed.abort([written, None])
+    assert os.listdir(scratch_dir) == []
+
+    writer = StationCsvWriter(options)
+    writer.write(iter(batches[:1]))  # an attempt that was lost and run again
+    writer.commit([writer.write(iter(batches)), writer.write(iter([]))])
+    assert os.listdir(scratch_dir) == ["forecasted_boundary_04_2026"]
+    sizes = {name[:3]: len(pd.read_csv(os.path.join(folder, name))) for name in os.listdir(folder)}
+    assert sizes == {"A_S": 2, "B_S": 1}
+
+
 def test_scan_ignores_files_with_other_names_and_matches_columns_by_name(spark, scratch_dir):
     archive.station_csv_sink(run_frame(spark, ["A_S"]), scratch_dir)
     folder = os.path.join(scratch_dir, "forecasted_boundary_04_2026")
