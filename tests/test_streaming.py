@@ -11,11 +11,11 @@ D2 = dt.date(2026, 4, 2)
 KEY = ["station_id", "issue_date", "date"]
 
 
-def _ensembles(spark, issue, reach):
+def _ensembles(spark, issue, reach, landed=9, least=1.0):
     return ensemble_frame(
         spark,
         [
-            {"reach_id": reach, "issue_date": issue, "valid_time": ts(issue, h), "landed_at": ts(issue, 9), "fill": 1.0 + h}
+            {"reach_id": reach, "issue_date": issue, "valid_time": ts(issue, h), "landed_at": ts(issue, landed), "fill": least + h}
             for h in (0, 3, 24, 27)
         ],
     )
@@ -48,6 +48,16 @@ def test_late_statistics_are_picked_up_and_replays_change_nothing(spark, scratch
     _ensembles(spark, D2, 1).write.mode("append").parquet(ens_dir)
     _stats(spark, D2, 1).write.mode("append").parquet(stats_dir)
     update_daily_forecasts(*args)
+    before = read_daily_forecasts(spark, f"{scratch_dir}/daily").toPandas()
+
+    # the same rows in a new file
+    _ensembles(spark, D1, 1).write.mode("append").parquet(ens_dir)
+    update_daily_forecasts(*args)
+    replayed = read_daily_forecasts(spark, f"{scratch_dir}/daily").toPandas()
+    assert_frames_match(replayed, before, KEY)
+
+    # a later re-issue with other values
+    _ensembles(spark, D1, 2, landed=20, least=5.0).write.mode("append").parquet(ens_dir)
     update_daily_forecasts(*args)
     got = read_daily_forecasts(spark, f"{scratch_dir}/daily").toPandas()
 
@@ -56,4 +66,6 @@ def test_late_statistics_are_picked_up_and_replays_change_nothing(spark, scratch
     ).toPandas()
     assert_frames_match(got, expected, KEY)
     assert got["aligned"].all()
+    member = got[(got.station_id == "C_S") & (got.issue_date == D1)].sort_values("date")["ensemble_01_m3d"]
+    assert member.tolist() == [24 * 3600 * 6.5, 24 * 3600 * 30.5]
     assert set(got["issue_date"]) == {D1, D2}
