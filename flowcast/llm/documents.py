@@ -17,6 +17,7 @@ LAST_ID = 2**63 - 1
 """Stands for a missing document id: such rows rank after all others, as one document."""
 
 ASCII_SPACE = " \t\n\x0b\f\r"
+_CACHED_HASHES = 200_000
 _CACHED_WORDS = 1_000_000
 
 
@@ -34,7 +35,7 @@ class _HashedWords(dict):
     """Word to 64-bit hash; forgets everything when full, so long runs stay small."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= _CACHED_WORDS:
+        if len(self) >= _CACHED_HASHES:
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value
