@@ -47,20 +47,44 @@ class ImportanceModel:
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per bucket, how many texts of a partition hold it, and how many of the good ones; bucket -1 counts texts."""
-    raw, target = np.zeros((2, (1 << _BITS) + 1), np.int64)
+    """Per bucket, how many texts of a partition hold it, how many of the good and of the bad ones; bucket -1 counts texts."""
+    raw, target, bad = np.zeros((3, (1 << _BITS) + 1), np.int64)
     for batch in batches:
         for text, good in zip(batch.column("text"), batch.column("good").to_pylist()):
             buckets = ngram_buckets(text.as_py())
-            raw[buckets] += 1
-            raw[-1] += 1
-            if good:
-                target[buckets] += 1
-                target[-1] += 1
+            for counts in [raw] if good is None else [raw, target if good else bad]:
+                counts[buckets] += 1
+                counts[-1] += 1
     used = np.flatnonzero(raw)
     for at in range(0, len(used), 100_000):
         own = used[at : at + 100_000]
-        yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(raw[own]), pa.array(target[own])], ["bucket", "raw", "target"])
+        yield pa.RecordBatch.from_arrays([pa.array(own), *(pa.array(x[own]) for x in (raw, target, bad))], ["bucket", "raw", "target", "bad"])
+
+
+def _surprise(found: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """How unlikely counts are that differ so much from the expected ones: minus the log of a bound on the chance."""
+    return found * np.log(np.where(found > 0, found, 1) / np.where(found > 0, expected, 1)) + expected - found
+
+
+def _beyond_chance(surprise: np.ndarray, highest: np.ndarray) -> np.ndarray:
+    """Which buckets differ more than the luckiest of all would by chance.
+
+    ``highest`` is the most surprise that a bucket's number of texts allows;
+    buckets too rare to ever pass don't raise the bar for the others.
+    """
+    possible = np.sort(highest[highest > 0])[::-1]
+    tested = np.count_nonzero(possible >= np.log(np.arange(1, len(possible) + 1)))
+    return surprise > np.log(tested + 1)
+
+
+def _telling(raw: np.ndarray, target: np.ndarray, bad: np.ndarray) -> np.ndarray:
+    """Buckets that good texts hold less often than all texts do, or than bad ones do."""
+    expected = raw * target[-1] / max(raw[-1], 1)
+    rare = (target < expected) & _beyond_chance(_surprise(target, expected), expected)
+    judged, share = target + bad, bad[-1] / max(target[-1] + bad[-1], 1)
+    surprise = _surprise(bad, judged * share) + _surprise(target, judged * (1 - share))
+    highest = judged * -np.log(share or 1)
+    return rare | (bad > judged * share) & _beyond_chance(surprise, highest)
 
 
 def fit_importance(
@@ -68,7 +92,6 @@ def fit_importance(
     examples: DataFrame,
     max_examples: int = 20_000,
     lost: float = 0.01,
-    least_deviation: float = 2.5,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> ImportanceModel:
@@ -80,29 +103,29 @@ def fit_importance(
     set the cutoff, below which a share ``lost`` of good documents falls. The
     model of raw text counts all documents.
 
-    An n-gram weighs in only if good text has it less often than raw text, by
-    ``least_deviation`` standard deviations: good signs never make up for bad
-    ones, and chance doesn't count. Without good examples nothing weighs in.
+    An n-gram weighs in only if good text has it less often than raw text, and
+    if chance doesn't explain that it is rarer there than in raw text or than in
+    the bad examples: good signs never make up for bad ones. Bad examples show
+    with few labels what raw text, most of it good, can't. Without good examples
+    nothing weighs in.
     """
     rank = ranked_id(F.col(id_col))
     judged = examples.select(rank.alias("id"), "good").where("good is not null").groupBy("id").agg(F.min("good").alias("good"))
     chosen = judged.orderBy(F.xxhash64("id"), "id").limit(max_examples).withColumn("fits", F.xxhash64("id", F.lit(1)) % 2 == 0).checkpoint()
     texts = documents.select(rank.alias("id"), F.col(text_col).alias("text"))
-    fitting = chosen.where("fits and good").select("id", "good")
+    fitting = chosen.where("fits").select("id", "good")
     table = (
         texts.join(F.broadcast(fitting), "id", "left")
-        .select("text", F.coalesce("good", F.lit(False)).alias("good"))
-        .mapInArrow(_counts, "bucket long, raw long, target long")
+        .select("text", "good")
+        .mapInArrow(_counts, "bucket long, raw long, target long, bad long")
         .groupBy("bucket")
-        .agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"))
+        .agg(*(F.sum(x).alias(x) for x in ("raw", "target", "bad")))
         .toArrow()
     )
-    raw, target = np.zeros((2, (1 << _BITS) + 1))
-    raw[table.column("bucket").to_numpy()] = table.column("raw").to_numpy()
-    target[table.column("bucket").to_numpy()] = table.column("target").to_numpy()
-    expected = raw * target[-1] / max(raw[-1], 1)
-    rare = target - expected < -least_deviation * np.sqrt(expected + 1)
-    model = ImportanceModel(np.where(rare, np.log((target + 1) / (expected + 1)), 0)[:-1].astype(np.float32), 0.0)
+    raw, target, bad = counts = np.zeros((3, (1 << _BITS) + 1))
+    counts[:, table.column("bucket").to_numpy()] = [table.column(x).to_numpy() for x in ("raw", "target", "bad")]
+    ratio = np.log((target + 0.5) / (raw * target[-1] / max(raw[-1], 1) + 0.5))
+    model = ImportanceModel(np.where(_telling(raw, target, bad), np.minimum(ratio, 0), 0)[:-1].astype(np.float32), 0.0)
     held_out = texts.join(F.broadcast(chosen.where("good and not fits").select("id")), "id")
     kept = held_out.select(model.log_weight(F.col("text")).alias("weight")).groupBy().agg(F.percentile("weight", F.lit(lost)))
     model.cutoff = float(kept.first()[0] or 0.0)

@@ -226,6 +226,15 @@ def test_documents_like_the_good_ones_are_drawn(spark):
     assert resample(documents.limit(0), nothing).count() == 0
 
 
+def test_few_rejected_examples_are_enough(spark):
+    # "grobzig" is a made-up insult, too rare for its absence from the good examples to tell anything
+    texts = [(i, prose(40) + (" grobzig" if i % 20 == 0 else "")) for i in range(800)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 20 > 0) for i in range(800) if i % 40 == 0 or i % 10 == 1], "doc_id long, good boolean")
+    drawn = {r.doc_id for r in resample(documents, fit_importance(documents, labels)).select("document.doc_id").collect()}
+    assert drawn == {i for i in range(800) if i % 20}
+
+
 def test_kth_largest_equals_sorting(spark):
     values = [RANDOM.gauss(0, 9) for _ in range(500)] + [3.0] * 50
     frame = spark.createDataFrame([(v,) for v in values], "x double")
