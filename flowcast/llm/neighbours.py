@@ -122,8 +122,9 @@ def nearest_neighbours(
     null, zero or hold a null or non-finite component take no part, nor do those
     of another length than most.
 
-    Equal vectors are one node with its ``k + 1`` smallest ids, which is all a
-    result can need; so copies neither fill a shard nor the graph. Nodes are dealt
+    Repeated rows count once. Equal vectors are one node with its ``k + 1``
+    smallest ids, which is all a result can need; so copies neither fill a shard
+    nor the graph. Nodes are dealt
     by hash into shards of about ``shard_size``, each with a graph of its own.
     Every block of queries searches every shard, and the best are merged.
     """
@@ -137,6 +138,7 @@ def nearest_neighbours(
     nodes = (
         usable(vectors)
         .where(F.size("vector") == length)
+        .distinct()
         .withColumn("hash", F.struct(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector")))
         .withColumn("copy", F.row_number().over(copies))
         .where(F.col("copy") <= k + 1)

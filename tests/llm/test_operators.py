@@ -277,6 +277,21 @@ def test_neighbours_are_found_among_copies_and_odd_vectors(spark):
     assert nearest_neighbours(vectors.limit(0), vectors, k=3).count() == 0
 
 
+@pytest.mark.parametrize("shard_size", [4000, 50])
+def test_repeated_rows_take_no_places_among_neighbours(spark, shard_size):
+    points = np.random.default_rng(5).normal(size=(200, 8)).round(3)
+    points[20:40] = points[0]
+    once = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    twice = once.union(once)
+    found = nearest_neighbours(twice, twice.where("vec_id % 20 = 0"), k=10, shard_size=shard_size).collect()
+    expected = []
+    for query in range(0, 200, 20):
+        far = np.sqrt(((points - points[query]) ** 2).sum(axis=1))
+        best = [i for i in np.lexsort((np.arange(200), far)).tolist() if i != query][:10]
+        expected += [(query, rank, i) for rank, i in enumerate(best, 1)]
+    assert sorted((r.query_id, r.rank, r.vec_id) for r in found) == expected
+
+
 @pytest.mark.parametrize("query", [queries.repeated_lines, queries.benchmark_leaks])
 def test_queries_cover_the_odd_tables(spark, data_root, query):
     assert query(spark, str(data_root / "odd")).count() > 0
