@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable
 import numpy as np
 import regex
 import xxhash
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from tokenizers import Tokenizer
 
 LAST_ID = 2**63 - 1
@@ -31,6 +31,17 @@ def original_id(column: Column) -> Column:
     return F.when(column != LAST_ID, column)
 
 
+def even_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out by key to several tasks for each core.
+
+    Adaptive execution merges partitions of few bytes. Where small rows cause long
+    work, that would leave it to one task; a stated number of partitions stays.
+    """
+    spark = rows.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *keys)
+
+
 class _HashedWords(dict):
     """Word to 64-bit hash; forgets everything when full, so long runs stay small."""
 
