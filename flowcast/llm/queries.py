@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from flowcast.llm.decontamination import contaminated_passages
+from flowcast.llm.jaccard_join import jaccard_groups
 from flowcast.llm.language_id import fit_languages, identify_languages
 from flowcast.llm.line_dedup import drop_repeated_lines
 from flowcast.llm.near_duplicates import near_duplicates
@@ -98,3 +99,8 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     vectors = _table(spark, tables_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def overlapping_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose sets of five-word shingles overlap by 80 % or more, joined exactly."""
+    return jaccard_groups(_table(spark, tables_dir, "documents"), shingle=5, percent=80)
