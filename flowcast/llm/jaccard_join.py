@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from flowcast.llm.documents import even_tasks, original_id, ranked_id
 from flowcast.llm.near_duplicates import connected_components, shingles
@@ -22,11 +22,7 @@ _PIVOTS = 8
 _SMALL_REGION = 24
 _BLOCK_SHINGLES = 1_000_000
 _TEXTS_AT_ONCE = 200
-
-
-def must_share(size: int, percent: int) -> int:
-    """How many shingles a set of that size has in common with any set that is similar enough."""
-    return -(-size * percent // 100)
+_SETS_REMEMBERED = 1_000_000
 
 
 class Region:
@@ -87,48 +83,54 @@ class Region:
                 self.distances(one)
 
 
-def _sets(documents: DataFrame, id_col: str, text_col: str, size: int, percent: int) -> DataFrame:
-    """Per row the hash of its shingle set, the set's size and the shingles of which similar sets share one."""
+def _texts(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    text = F.col(text_col)
+    return documents.select(ranked_id(F.col(id_col)).alias("id"), F.xxhash64(text).alias("version"), text.alias("text"))
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingles(x.as_py(), size) for x in batch.column("text")]
-            nodes = np.array([xxhash.xxh3_64_intdigest(x.tobytes()) for x in sets], np.uint64).view(np.int64)
-            first = [x[: len(x) - must_share(len(x), percent) + 1].view(np.int64) for x in sets]
-            columns = [batch.column("id"), batch.column("version"), pa.array(nodes), pa.array(map(len, sets), pa.int64())]
-            yield pa.RecordBatch.from_arrays([*columns, _lists(first)], ["id", "version", "node", "n", "first"])
 
-    return _texts(documents, id_col, text_col).mapInArrow(hashed, "id long, version long, node long, n long, first array<long>")
+def _member(own: np.ndarray) -> int:
+    """The hash of a shingle set, as a signed number."""
+    return int(np.uint64(xxhash.xxh3_64_intdigest(own.tobytes())).view(np.int64))
 
 
-def _lists(rows: list[np.ndarray]) -> pa.ListArray:
-    ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
-    return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int64), *rows]))
+def _sets(texts: DataFrame, size: int) -> DataFrame:
+    """Per row the hash of its shingle set (``node``) and the set's size."""
 
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingles(x.as_py(), size) for x in batch.column("text")]
+            columns = [batch.column("id"), batch.column("version"), pa.array(map(_member, sets), pa.int64()), pa.array(map(len, sets), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "version", "node", "n"])
 
-def _texts(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    text = F.col(text_col)
-    return documents.select(ranked_id(F.col(id_col)).alias("id"), F.xxhash64(text).alias("version"), text.alias("text"))
+    return texts.mapInArrow(hashed, "id long, version long, node long, n long")
 
 
-def _rarest_shared(texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The rarest shingles of each text, as many as any similar text must share one of; without those that no other has."""
+def _rarest_shared(texts: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
+    """The rarest shingles of each set, as many as any similar set must share one of; without those that no other has.
+
+    One shuffle of all shingles counts them. A shingle has one row per distinct
+    set and task, so that even the most frequent one is a small part of all rows.
+    """
 
     def exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
             for start in range(0, len(batch), _TEXTS_AT_ONCE):
-                part = batch.slice(start, _TEXTS_AT_ONCE)
-                sets = [shingles(x.as_py(), size).view(np.int64) for x in part.column("text")]
-                nodes = np.repeat(part.column("node").to_numpy(), [len(x) for x in sets])
-                yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(np.concatenate(sets))], ["node", "shingle"])
-
-    found = texts.select("node", "text").mapInArrow(exploded, "node long, shingle long")
-    common = found.groupBy("shingle").agg(F.count("*").alias("held")).where("held > 1").checkpoint()
-    kept = found.join(common, "shingle").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("held", "shingle"))).alias("common"))
-    alone = F.col("n") - F.size("common")
-    wanted = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - alone
-    rare = kept.join(texts.select("node", "n"), "node").where(wanted > 0)
-    return rare.select("node", F.explode(F.slice("common", F.lit(1), wanted.cast("int"))).alias("x")).select("node", "x.shingle")
+                own = {_member(x): x for x in (shingles(t.as_py(), size) for t in batch.column("text")[start : start + _TEXTS_AT_ONCE])}
+                new = {node: x for node, x in own.items() if node not in seen}
+                seen = seen | new.keys() if len(seen) < _SETS_REMEMBERED else set(new)
+                nodes = np.repeat(np.array(list(new), np.int64), [len(x) for x in new.values()])
+                values = np.concatenate([np.empty(0, np.uint64), *new.values()]).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(values)], ["node", "shingle"])
+
+    same = Window.partitionBy("shingle")
+    held = texts.select("text").mapInArrow(exploded, "node long, shingle long").select(
+        "node", "shingle", F.count("*").over(same).alias("held"), F.min("node").over(same).alias("low"), F.max("node").over(same).alias("high")
+    )
+    shared = held.where("low < high").groupBy("node").agg(F.array_sort(F.collect_set(F.struct("held", "shingle"))).alias("shared"))
+    wanted = F.size("shared") - F.ceil(F.col("n") * percent / 100) + 1
+    rare = shared.join(classes.select("node", "n"), "node").where(wanted > 0)
+    return rare.select("node", F.explode(F.slice("shared", F.lit(1), wanted.cast("int"))).alias("x")).select("node", "x.shingle")
 
 
 def _regions(members: DataFrame, *keys: str) -> DataFrame:
@@ -196,16 +198,14 @@ def jaccard_groups(
        the region is cut into rings, and members also visit the next ring.
     4. Rings that still hold several groups are joined by more pivots (:class:`Region`).
     """
-    sets = _sets(documents, id_col, text_col, shingle, percent).checkpoint()
-    first = F.min(F.struct("id", "version")).alias("one")
-    classes = sets.where("n > 0").groupBy("node").agg(first, F.first("n").alias("n"), F.first("first").alias("first"))
-    postings = classes.select("node", F.explode("first").alias("shingle"))
-    shared = postings.groupBy("shingle").agg(F.count("*").alias("held")).where("held > 1").select("shingle").checkpoint()
-    meeting = postings.join(shared, "shingle", "left_semi").select("node").distinct()
-    chosen = classes.select("node", "one.*", "n").join(meeting, "node")
-    texts = _texts(documents, id_col, text_col).join(chosen, ["id", "version"]).dropDuplicates(["node"]).select("node", "n", "text").checkpoint()
-
-    regions = _regions(_rarest_shared(texts, shingle, percent).checkpoint(), "shingle").select("region", "node").checkpoint()
+    documents = _texts(documents, id_col, text_col)
+    sets = _sets(documents, shingle).checkpoint()
+    one = F.min(F.struct("id", "version")).alias("one")
+    classes = sets.where("n > 0").groupBy("node").agg(one, F.first("n").alias("n")).select("node", "one.*", "n").checkpoint()
+    regions = _regions(_rarest_shared(documents, classes, shingle, percent).checkpoint(), "shingle").select("region", "node").checkpoint()
+    meeting = classes.join(regions.select("node").distinct(), "node")
+    texts = documents.join(meeting, ["id", "version"]).dropDuplicates(["node"]).select("node", "n", "text").checkpoint()
+
     pivots = regions.groupBy("region").agg(F.min("node").alias("pivot")).checkpoint()
     members = regions.join(pivots, "region").where("node != pivot").select(F.col("region.shingle").alias("shingle"), "pivot", "node").checkpoint()
     apart = _pivot_distances(members.select("pivot", "node").distinct(), texts, shingle).checkpoint()
@@ -221,7 +221,7 @@ def jaccard_groups(
         rings = _regions(unsettled, "shingle", "ring").select("region", "label", "node")
         labels = connected_components(links.union(_region_links(rings, texts, shingle, percent)).checkpoint())
 
-    grouped = classes.select("node", "one.id").join(labels, "node", "left").select("node", "id", F.coalesce("label", "node").alias("label"))
+    grouped = classes.select("node", "id").join(labels, "node", "left").select("node", "id", F.coalesce("label", "node").alias("label"))
     smallest = grouped.groupBy("label").agg(F.min("id").alias("component")).checkpoint()
     components = grouped.join(smallest, "label").select("node", "component").checkpoint()
     return sets.join(components, "node", "left").select(
