@@ -106,17 +106,27 @@ def _sets(texts: DataFrame, size: int) -> DataFrame:
 
 
 def _rarest_shared(texts: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
-    """The rarest shingles of each set, as many as any similar set must share one of; without those that no other has.
+    """Some shingles of each set that are rare, of which any similar set has one; without those that no other has.
 
-    One shuffle of all shingles counts them. A shingle has one row per distinct
-    set and task, so that even the most frequent one is a small part of all rows.
+    Similar sets of ``n`` shingles differ in at most ``d``, the part of ``n`` that
+    lies beyond ``percent``. So of the ``2 * d + 2`` shingles with the smallest
+    hashes they share more than ``d``, and still one after each set has dropped its
+    ``d`` most frequent. What many documents repeat is dropped that way.
+
+    One shuffle counts these shingles. Each has one row per distinct set and
+    task, so that even the most frequent one is a small part of all rows.
     """
+    if percent <= 50:
+        raise ValueError("percent must be above 50")
+
+    def sample(own: np.ndarray) -> np.ndarray:
+        return own[: 2 * (len(own) * (100 - percent) // 100) + 2]
 
     def exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
             for start in range(0, len(batch), _TEXTS_AT_ONCE):
-                own = {_member(x): x for x in (shingles(t.as_py(), size) for t in batch.column("text")[start : start + _TEXTS_AT_ONCE])}
+                own = {_member(x): sample(x) for x in (shingles(t.as_py(), size) for t in batch.column("text")[start : start + _TEXTS_AT_ONCE])}
                 new = {node: x for node, x in own.items() if node not in seen}
                 seen = seen | new.keys() if len(seen) < _SETS_REMEMBERED else set(new)
                 nodes = np.repeat(np.array(list(new), np.int64), [len(x) for x in new.values()])
@@ -128,7 +138,7 @@ def _rarest_shared(texts: DataFrame, classes: DataFrame, size: int, percent: int
         "node", "shingle", F.count("*").over(same).alias("held"), F.min("node").over(same).alias("low"), F.max("node").over(same).alias("high")
     )
     shared = held.where("low < high").groupBy("node").agg(F.array_sort(F.collect_set(F.struct("held", "shingle"))).alias("shared"))
-    wanted = F.size("shared") - F.ceil(F.col("n") * percent / 100) + 1
+    wanted = F.size("shared") - F.floor(F.col("n") * (100 - percent) / 100)
     rare = shared.join(classes.select("node", "n"), "node").where(wanted > 0)
     return rare.select("node", F.explode(F.slice("shared", F.lit(1), wanted.cast("int"))).alias("x")).select("node", "x.shingle")
 
