@@ -93,62 +93,58 @@ def _member(own: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(own.tobytes())).view(np.int64))
 
 
-def _sets(texts: DataFrame, size: int) -> DataFrame:
-    """Per row the hash of its shingle set (``node``) and the set's size."""
-
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingles(x.as_py(), size) for x in batch.column("text")]
-            columns = [batch.column("id"), batch.column("version"), pa.array(map(_member, sets), pa.int64()), pa.array(map(len, sets), pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "version", "node", "n"])
-
-    return texts.mapInArrow(hashed, "id long, version long, node long, n long")
-
-
-def _rarest_shared(texts: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
-    """Some shingles of each set that are rare, of which any similar set has one; without those that no other has.
+def _sets(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Per row the hash of its shingle set (``node``), the set's size and, once per task, its smallest shingle hashes.
 
     Similar sets of ``n`` shingles differ in at most ``d``, the part of ``n`` that
     lies beyond ``percent``. So of the ``2 * d + 2`` shingles with the smallest
-    hashes they share more than ``d``, and still one after each set has dropped its
-    ``d`` most frequent. What many documents repeat is dropped that way.
-
-    One shuffle counts these shingles. Each has one row per distinct set and
-    task, so that even the most frequent one is a small part of all rows.
+    hashes they share more than ``d``.
     """
-    if percent <= 50:
-        raise ValueError("percent must be above 50")
-
-    def sample(own: np.ndarray) -> np.ndarray:
-        return own[: 2 * (len(own) * (100 - percent) // 100) + 2]
 
-    def exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
             for start in range(0, len(batch), _TEXTS_AT_ONCE):
-                own = {_member(x): sample(x) for x in (shingles(t.as_py(), size) for t in batch.column("text")[start : start + _TEXTS_AT_ONCE])}
-                new = {node: x for node, x in own.items() if node not in seen}
-                seen = seen | new.keys() if len(seen) < _SETS_REMEMBERED else set(new)
-                nodes = np.repeat(np.array(list(new), np.int64), [len(x) for x in new.values()])
-                values = np.concatenate([np.empty(0, np.uint64), *new.values()]).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(values)], ["node", "shingle"])
-
+                part = batch.slice(start, _TEXTS_AT_ONCE)
+                seen = seen if len(seen) < _SETS_REMEMBERED else set()
+                nodes, sizes, samples = [], [], []
+                for text in part.column("text"):
+                    own = shingles(text.as_py(), size)
+                    node = int(np.uint64(xxhash.xxh3_64_intdigest(own.tobytes())).view(np.int64))
+                    nodes.append(node)
+                    sizes.append(len(own))
+                    samples.append(own[:0] if node in seen else own[: 2 * (len(own) * (100 - percent) // 100) + 2])
+                    seen.add(node)
+                ends = np.cumsum([0, *map(len, samples)]).astype(np.int32)
+                sample = pa.ListArray.from_arrays(ends, np.concatenate(samples).view(np.int64))
+                columns = [part.column("id"), part.column("version"), pa.array(nodes), pa.array(sizes), sample]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "version", "node", "n", "sample"])
+
+    return texts.mapInArrow(hashed, "id long, version long, node long, n long, sample array<long>")
+
+
+def _rare_shared(sets: DataFrame, percent: int) -> DataFrame:
+    """Some rare shingles of each set, of which any similar set has one; without those that no other has.
+
+    Sets that share more than ``d`` of their smallest hashes still share one after
+    each has dropped its ``d`` most frequent. What many documents repeat is dropped
+    that way. One shuffle counts the shingles. Each has one row per distinct set
+    and task, so that even the most frequent one is a small part of all rows.
+    """
     same = Window.partitionBy("shingle")
-    held = texts.select("text").mapInArrow(exploded, "node long, shingle long").select(
-        "node", "shingle", F.count("*").over(same).alias("held"), F.min("node").over(same).alias("low"), F.max("node").over(same).alias("high")
-    )
-    shared = held.where("low < high").groupBy("node").agg(F.array_sort(F.collect_set(F.struct("held", "shingle"))).alias("shared"))
+    counts = F.count("*").over(same), F.min("node").over(same), F.max("node").over(same)
+    held = sets.select("node", "n", F.explode("sample").alias("shingle")).select("*", *(c.alias(x) for c, x in zip(counts, ("held", "low", "high"))))
+    shared = held.where("low < high").groupBy("node", "n").agg(F.array_sort(F.collect_set(F.struct("held", "shingle"))).alias("shared"))
     wanted = F.size("shared") - F.floor(F.col("n") * (100 - percent) / 100)
-    rare = shared.join(classes.select("node", "n"), "node").where(wanted > 0)
-    return rare.select("node", F.explode(F.slice("shared", F.lit(1), wanted.cast("int"))).alias("x")).select("node", "x.shingle")
+    return shared.where(wanted > 0).select("node", F.explode(F.slice("shared", F.lit(1), wanted.cast("int"))).alias("x")).select("node", "x.shingle")
 
 
-def _regions(members: DataFrame, *keys: str) -> DataFrame:
-    """Regions of two or more members, once each: ``region`` and ``node``. Regions with equal members are one."""
+def _regions(members: DataFrame) -> DataFrame:
+    """Shingles that two or more members share, with those. Of shingles with equal members one stays."""
     sign = [F.bit_xor(F.xxhash64(F.lit(i), F.col("node"))).alias(f"sign{i}") for i in range(2)]
-    counted = members.groupBy(*keys).agg(F.count("*").alias("held"), *sign).where("held > 1")
-    chosen = counted.groupBy("held", "sign0", "sign1").agg(F.min(F.struct(*keys)).alias("region"))
-    return members.withColumn("region", F.struct(*keys)).join(chosen.select("region").checkpoint(), "region")
+    counted = members.groupBy("shingle").agg(F.count("*").alias("held"), *sign).where("held > 1")
+    chosen = counted.groupBy("held", "sign0", "sign1").agg(F.min("shingle").alias("shingle"))
+    return members.join(chosen.select("shingle").checkpoint(), "shingle")
 
 
 def _pivot_distances(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
@@ -206,18 +202,21 @@ def jaccard_groups(
     3. Each region has a pivot. Members near it are linked; members of different
        groups can only be linked if their distances from the pivot are alike, so
        the region is cut into rings, and members also visit the next ring.
-    4. Rings that still hold several groups are joined by more pivots (:class:`Region`).
+    4. Rings that still hold several groups are put together by their largest group,
+       and joined by more pivots (:class:`Region`).
     """
+    if percent <= 50:
+        raise ValueError("percent must be above 50")
     documents = _texts(documents, id_col, text_col)
-    sets = _sets(documents, shingle).checkpoint()
+    sets = _sets(documents, shingle, percent).checkpoint()
     one = F.min(F.struct("id", "version")).alias("one")
     classes = sets.where("n > 0").groupBy("node").agg(one, F.first("n").alias("n")).select("node", "one.*", "n").checkpoint()
-    regions = _regions(_rarest_shared(documents, classes, shingle, percent).checkpoint(), "shingle").select("region", "node").checkpoint()
+    regions = _regions(_rare_shared(sets, percent).checkpoint()).checkpoint()
     meeting = classes.join(regions.select("node").distinct(), "node")
     texts = documents.join(meeting, ["id", "version"]).dropDuplicates(["node"]).select("node", "n", "text").checkpoint()
 
-    pivots = regions.groupBy("region").agg(F.min("node").alias("pivot")).checkpoint()
-    members = regions.join(pivots, "region").where("node != pivot").select(F.col("region.shingle").alias("shingle"), "pivot", "node").checkpoint()
+    pivots = regions.groupBy("shingle").agg(F.min("node").alias("pivot")).checkpoint()
+    members = regions.join(pivots, "shingle").where("node != pivot").checkpoint()
     apart = _pivot_distances(members.select("pivot", "node").distinct(), texts, shingle).checkpoint()
     links = apart.where(F.col("common") * 100 >= F.col("union") * percent).select(F.col("pivot").alias("a"), F.col("node").alias("b"))
     labels = connected_components(links)
@@ -225,11 +224,11 @@ def jaccard_groups(
     ring = F.floor((F.col("union") - F.col("common")) / F.col("union") / (1 - percent / 100 + 1e-9))
     ringed = members.join(apart.select("pivot", "node", ring.alias("ring")), ["pivot", "node"]).join(labels, "node", "left")
     ringed = ringed.select("shingle", F.explode(F.array("ring", F.col("ring") + 1)).alias("ring"), "node", F.coalesce("label", "node").alias("label"))
-    mixed = ringed.groupBy("shingle", "ring").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    unsettled = ringed.join(mixed.select("shingle", "ring").checkpoint(), ["shingle", "ring"]).checkpoint()
+    held = ringed.groupBy("shingle", "ring", "label").agg(F.count("*").alias("held"))
+    mixed = held.groupBy("shingle", "ring").agg(F.max_by("label", F.struct("held", "label")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
+    unsettled = ringed.join(mixed.checkpoint(), ["shingle", "ring"]).select(F.col("main").alias("region"), "node", "label").distinct().checkpoint()
     if not unsettled.isEmpty():
-        rings = _regions(unsettled, "shingle", "ring").select("region", "label", "node")
-        labels = connected_components(links.union(_region_links(rings, texts, shingle, percent)).checkpoint())
+        labels = connected_components(links.union(_region_links(unsettled, texts, shingle, percent)).checkpoint())
 
     grouped = classes.select("node", "id").join(labels, "node", "left").select("node", "id", F.coalesce("label", "node").alias("label"))
     smallest = grouped.groupBy("label").agg(F.min("id").alias("component")).checkpoint()
