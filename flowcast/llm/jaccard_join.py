@@ -128,15 +128,15 @@ def _rare_shared(sets: DataFrame, percent: int) -> DataFrame:
 
     Sets that share more than ``d`` of their smallest hashes still share one after
     each has dropped its ``d`` most frequent. What many documents repeat is dropped
-    that way. One shuffle counts the shingles. Each has one row per distinct set
+    that way. One shuffle counts the shingles, by small row numbers that compress well. Each has one row per distinct set
     and task, so that even the most frequent one is a small part of all rows.
     """
-    same = Window.partitionBy("shingle")
-    counts = F.count("*").over(same), F.min("node").over(same), F.max("node").over(same)
-    held = sets.select("node", "n", F.explode("sample").alias("shingle")).select("*", *(c.alias(x) for c, x in zip(counts, ("held", "low", "high"))))
-    shared = held.where("low < high").groupBy("node", "n").agg(F.array_sort(F.collect_set(F.struct("held", "shingle"))).alias("shared"))
+    held = F.count("*").over(Window.partitionBy("shingle"))
+    shared = sets.select("row", F.explode("sample").alias("shingle")).withColumn("held", held).where("held > 1")
+    found = shared.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("held", "shingle"))).alias("shared"))
     wanted = F.size("shared") - F.floor(F.col("n") * (100 - percent) / 100)
-    return shared.where(wanted > 0).select("node", F.explode(F.slice("shared", F.lit(1), wanted.cast("int"))).alias("x")).select("node", "x.shingle")
+    rare = found.join(sets.select("row", "node", "n"), "row").where(wanted > 0)
+    return rare.select("node", F.explode(F.slice("shared", F.lit(1), wanted.cast("int"))).alias("x")).select("node", "x.shingle").distinct()
 
 
 def _regions(members: DataFrame) -> DataFrame:
@@ -208,7 +208,7 @@ def jaccard_groups(
     if percent <= 50:
         raise ValueError("percent must be above 50")
     documents = _texts(documents, id_col, text_col)
-    sets = _sets(documents, shingle, percent).checkpoint()
+    sets = _sets(documents, shingle, percent).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     one = F.min(F.struct("id", "version")).alias("one")
     classes = sets.where("n > 0").groupBy("node").agg(one, F.first("n").alias("n")).select("node", "one.*", "n").checkpoint()
     regions = _regions(_rare_shared(sets, percent).checkpoint()).checkpoint()
