@@ -123,20 +123,21 @@ def _sets(texts: DataFrame, size: int, percent: int) -> DataFrame:
     return texts.mapInArrow(hashed, "id long, version long, node long, n long, sample array<long>")
 
 
-def _rare_shared(sets: DataFrame, percent: int) -> DataFrame:
+def _rare_shared(sets: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Some rare shingles of each set, of which any similar set has one; without those that no other has.
 
     Sets that share more than ``d`` of their smallest hashes still share one after
     each has dropped its ``d`` most frequent. What many documents repeat is dropped
-    that way. One shuffle counts the shingles, by small row numbers that compress well. Each has one row per distinct set
+    that way. One shuffle counts the shingles. Each has one row per distinct set
     and task, so that even the most frequent one is a small part of all rows.
     """
-    held = F.count("*").over(Window.partitionBy("shingle"))
-    shared = sets.select("row", F.explode("sample").alias("shingle")).withColumn("held", held).where("held > 1")
-    found = shared.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("held", "shingle"))).alias("shared"))
+    same = Window.partitionBy("shingle")
+    counts = {"held": F.count("*"), "low": F.min("node"), "high": F.max("node")}
+    held = sets.select("node", F.explode("sample").alias("shingle")).select("*", *(x.over(same).alias(name) for name, x in counts.items()))
+    shared = held.where("low < high").groupBy("node").agg(F.array_sort(F.collect_set(F.struct("held", "shingle"))).alias("shared"))
     wanted = F.size("shared") - F.floor(F.col("n") * (100 - percent) / 100)
-    rare = found.join(sets.select("row", "node", "n"), "row").where(wanted > 0)
-    return rare.select("node", F.explode(F.slice("shared", F.lit(1), wanted.cast("int"))).alias("x")).select("node", "x.shingle").distinct()
+    rare = shared.join(classes.select("node", "n"), "node").where(wanted > 0)
+    return rare.select("node", F.explode(F.slice("shared", F.lit(1), wanted.cast("int"))).alias("x")).select("node", "x.shingle")
 
 
 def _regions(members: DataFrame) -> DataFrame:
@@ -208,10 +209,11 @@ def jaccard_groups(
     if percent <= 50:
         raise ValueError("percent must be above 50")
     documents = _texts(documents, id_col, text_col)
-    sets = _sets(documents, shingle, percent).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    hashed = _sets(documents, shingle, percent)  # twice: to store all samples would take more disk than the texts
+    sets = hashed.drop("sample").checkpoint()
     one = F.min(F.struct("id", "version")).alias("one")
     classes = sets.where("n > 0").groupBy("node").agg(one, F.first("n").alias("n")).select("node", "one.*", "n").checkpoint()
-    regions = _regions(_rare_shared(sets, percent).checkpoint()).checkpoint()
+    regions = _regions(_rare_shared(hashed, classes, percent).checkpoint()).checkpoint()
     meeting = classes.join(regions.select("node").distinct(), "node")
     texts = documents.join(meeting, ["id", "version"]).dropDuplicates(["node"]).select("node", "n", "text").checkpoint()
 
