@@ -13,7 +13,7 @@ cell have their distance computed. No station is paired with every reach.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowcast.functions.flow import is_missing
@@ -30,6 +30,12 @@ def requested_stations(stations: DataFrame) -> DataFrame:
     return stations.select("station_id").distinct()
 
 
+def _one_reach() -> Column:
+    """True where a station's lowest and highest reach agree; fails the job elsewhere."""
+    message = F.concat(F.lit("station "), F.col("station_id"), F.lit(" has several registry reaches"))
+    return F.when(F.col("_lo") != F.col("_hi"), F.raise_error(message).cast("boolean")).otherwise(F.lit(True))
+
+
 def registry_reaches(registry: DataFrame) -> DataFrame:
     """One reach per registry station; a station with two reaches fails the job.
 
@@ -39,18 +45,24 @@ def registry_reaches(registry: DataFrame) -> DataFrame:
     per_station = registry.groupBy("station_id").agg(
         F.min("reach_id").alias("_lo"), F.max("reach_id").alias("_hi")
     )
-    message = F.concat(
-        F.lit("station "),
-        F.col("station_id"),
-        F.lit(" has several registry reaches"),
-    )
-    agree = F.when(F.col("_lo") != F.col("_hi"), F.raise_error(message).cast("boolean")).otherwise(F.lit(True))
-    return per_station.filter(agree).select("station_id", F.col("_lo").cast("long").alias("reach_id"))
+    return per_station.filter(_one_reach()).select("station_id", F.col("_lo").cast("long").alias("reach_id"))
 
 
 def reach_registry_scan(stations: DataFrame, registry: DataFrame) -> DataFrame:
-    """Every requested station with its registry reach, or null."""
-    return requested_stations(stations).join(registry_reaches(registry), "station_id", "left")
+    """Every requested station with its registry reach, or null; fails if any station has two reaches.
+
+    One grouping of both tables, whose rows pass the check on their way: where
+    only rows are counted, Spark would drop a left join with the registry, and the check with it.
+    """
+    requested = stations.select("station_id", F.lit(True).alias("requested"), F.lit(None).cast("long").alias("reach_id"))
+    registered = registry.select("station_id", F.lit(None).cast("boolean").alias("requested"), F.col("reach_id").cast("long").alias("reach_id"))
+    return (
+        requested.unionByName(registered)
+        .groupBy("station_id")
+        .agg(F.max("requested").alias("requested"), F.min("reach_id").alias("_lo"), F.max("reach_id").alias("_hi"))
+        .filter(_one_reach() & F.col("requested").isNotNull())
+        .select("station_id", F.col("_lo").alias("reach_id"))
+    )
 
 
 def known_reach_lookup(stations: DataFrame, registry: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ sub-daily values.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,13 +22,14 @@ from flowcast.functions.flow import (
     STAT_NAMES,
     daily_volume,
     hourly_volume,
+    is_missing,
     issue_month_label,
     member_col,
     stat_col,
     utc_day,
 )
-from flowcast.operators.bias import DEFAULT_SALT_BUCKETS, quantile_map
-from flowcast.operators.daily import daily_stats, drop_incomplete_timesteps
+from flowcast.operators.bias import DEFAULT_SALT_BUCKETS, flow_duration_curve, quantile_map
+from flowcast.operators.daily import daily_member_volumes, daily_stats, drop_incomplete_timesteps
 from flowcast.plans.forecast_run import (
     DAILY_MEMBER_COLS,
     DAILY_STAT_COLS,
@@ -40,6 +43,7 @@ from flowcast.sources.forecasts import (
     of_resolved_reaches,
     stats_long,
 )
+from flowcast.sources.history import observed_flow_scan
 
 STATION_SERIES = ("station_id", "reach_id", "issue_date")
 
@@ -116,6 +120,14 @@ def _wide_stats(corrected: DataFrame) -> DataFrame:
     )
 
 
+def corrected_daily_members(
+    resolved: DataFrame, ensembles: DataFrame, curves: DataFrame, salt_buckets: int = DEFAULT_SALT_BUCKETS
+) -> DataFrame:
+    """Daily volumes of the corrected members, one wide row per station, issue and day, with ``_m_corrected``."""
+    values = drop_incomplete_timesteps(latest_ensembles(of_resolved_reaches(ensembles, resolved), ENSEMBLE_MEMBERS))
+    return _daily_members(quantile_map(values, resolved, curves, "member", salt_buckets, keep_partitioning=True))
+
+
 def bias_corrected_forecast_run(
     resolved: DataFrame,
     ensembles: DataFrame,
@@ -129,9 +141,7 @@ def bias_corrected_forecast_run(
     whose values were all mapped (false where a curve of the month lacked two
     knots, or the station has no history).
     """
-    values = drop_incomplete_timesteps(latest_ensembles(of_resolved_reaches(ensembles, resolved), ENSEMBLE_MEMBERS))
-    members = quantile_map(values, resolved, curves, "member", salt_buckets, keep_partitioning=True)
-    daily_m = _daily_members(members)
+    daily_m = corrected_daily_members(resolved, ensembles, curves, salt_buckets)
     stat_values = stats_long(
         forecast_stats_scan(of_resolved_reaches(stats, resolved)), ["reach_id", "issue_date", "valid_time"], STAT_NAMES
     )
@@ -173,3 +183,47 @@ def bias_correction_delta(raw_run: DataFrame, corrected_run: DataFrame) -> DataF
     return raw.join(fixed, ["station_id", "issue_date", "date"]).select(
         "station_id", "issue_date", "date", "raw_mean_m3d", "corrected_mean_m3d", "bias_corrected"
     )
+
+
+def corrected_members_as_operated(
+    stations: DataFrame, resolved: DataFrame, ensembles: DataFrame, observed: DataFrame, simulated: DataFrame
+) -> DataFrame:
+    """Daily corrected members as a daily service would have made them, each issue with the history known on its date.
+
+    History is downloaded about once a month. Issues from one download to the next
+    share curves built from the downloads up to then; later downloads, which also
+    revise earlier days, don't change them. Issues before the first
+    download can't be corrected and are left out.
+    """
+    downloads = sorted(row.downloaded_on for row in observed.select("downloaded_on").distinct().collect())
+    runs = []
+    for known, following in zip(downloads, [*downloads[1:], None]):
+        history = observed_flow_scan(stations, observed.filter(F.col("downloaded_on") <= F.lit(known)))
+        issued = F.col("issue_date") >= F.lit(known)
+        issued = issued if following is None else issued & (F.col("issue_date") < F.lit(following))
+        curves = flow_duration_curve(history, simulated).checkpoint()
+        runs.append(corrected_daily_members(resolved, ensembles.filter(issued), curves))
+    if not runs:
+        return corrected_daily_members(resolved, ensembles.limit(0), flow_duration_curve(observed_flow_scan(stations, observed), simulated))
+    return reduce(DataFrame.unionByName, runs)
+
+
+def correction_benefit_by_station(as_operated: DataFrame, ensembles: DataFrame, observed_scan: DataFrame) -> DataFrame:
+    """Error of raw and corrected forecasts against the flow observed afterwards, per station.
+
+    Compares ensemble means on the same corrected days; each day counts once for
+    every issue that forecast it. Raw means are per reach and need no handing
+    out to stations. Columns: station_id, n_pairs, raw_mean_error_m3d,
+    corrected_mean_error_m3d, raw_mean_abs_error_m3d, corrected_mean_abs_error_m3d.
+    """
+    day = ["reach_id", "issue_date", "date"]
+    raw = daily_member_volumes(latest_ensembles(ensembles, ENSEMBLE_MEMBERS)).select(*day, ensemble_mean().alias("raw"))
+    fixed = as_operated.filter("_m_corrected").select("station_id", *day, ensemble_mean().alias("corrected"))
+    seen = observed_scan.filter(~is_missing(F.col("flow_cmd"))).select("station_id", "date", "flow_cmd")
+    pairs = fixed.join(raw, day).join(seen, ["station_id", "date"])
+    errors = {name: F.col(name) - F.col("flow_cmd") for name in ("raw", "corrected")}
+    return pairs.groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("n_pairs"),
+        *[F.avg(e).alias(f"{name}_mean_error_m3d") for name, e in errors.items()],
+        *[F.avg(F.abs(e)).alias(f"{name}_mean_abs_error_m3d") for name, e in errors.items()],
+    )

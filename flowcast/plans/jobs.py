@@ -13,13 +13,13 @@ names its date and reads nothing else; by default all are processed.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcast.operators import bias, daily, quality, stations
-from flowcast.plans import corrected_run, forecast_run, reports
+from flowcast.plans import archive_update, corrected_run, flow_history, forecast_run, high_flow, reports
 from flowcast.session import new_run_dir, shared_dir
 from flowcast.sources import archive, forecasts, history
 from flowcast.sources.tables import Tables
@@ -346,12 +346,43 @@ def bias_correction_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corrected_run.bias_correction_delta(raw, fixed)
 
 
+def correction_benefit_by_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast error with and without correction, per station, with the history known on each issue date."""
+    t = Tables(spark, tables_dir)
+    ensembles = t.forecast_ensembles()
+    as_operated = corrected_run.corrected_members_as_operated(
+        t.stations(), _resolved(t), ensembles, t.observed_flow(), t.simulated_flow()
+    )
+    return corrected_run.correction_benefit_by_station(as_operated, ensembles, _observed(t))
+
+
 def simulated_vs_observed_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observed against simulated monthly mean flow per resolved station."""
     t = Tables(spark, tables_dir)
     return bias.simulated_vs_observed_monthly(_resolved(t), _observed(t), t.simulated_flow())
 
 
+def reconstructed_flow_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gapless daily flow per station: observed, else corrected or plain simulated flow."""
+    t = Tables(spark, tables_dir)
+    return flow_history.reconstructed_flow_history(t.stations(), _resolved(t), _observed(t), t.simulated_flow(), _stored_curves(spark, t))
+
+
+# High-flow warnings
+
+
+def high_flow_outlook(spark: SparkSession, tables_dir: str, level: float = high_flow.DEFAULT_LEVEL) -> DataFrame:
+    """Share of ensemble members above each reach's usual high flow for the month."""
+    t = Tables(spark, tables_dir)
+    return high_flow.high_flow_outlook(_resolved(t), t.forecast_ensembles(), _stored_curves(spark, t), level)
+
+
+def high_flow_warning_check(spark: SparkSession, tables_dir: str, level: float = high_flow.DEFAULT_LEVEL) -> DataFrame:
+    """Hits, misses and false alarms by lead day and number of members required."""
+    t = Tables(spark, tables_dir)
+    return high_flow.high_flow_warning_check(_resolved(t), t.forecast_ensembles(), _stored_curves(spark, t), _observed(t), level)
+
+
 # Reports over the daily run
 
 
@@ -437,6 +468,28 @@ def monthly_archive_sink(
     return spark.read.schema(forecast_run.RUN_SCHEMA).parquet(out).select(*forecast_run.RUN_COLUMNS)
 
 
+def archive_update_run(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    cutoff: datetime = datetime(2026, 4, 19, tzinfo=timezone.utc),
+    issue_dates: Sequence[date] | None = None,
+    station_ids: Sequence[str] | None = None,
+) -> DataFrame:
+    """Store the archive as it stood at ``cutoff``, then update it with all later landings.
+
+    Only series that landed after the cutoff are computed by the update; the
+    report says of every series whether it was kept, added or run again.
+    """
+    t = Tables(spark, tables_dir)
+    out = out_dir or new_run_dir(spark, "forecast-archive")
+    resolved = _resolved(t, station_ids)
+    feeds = _feeds(t, issue_dates)
+    early = [feed.filter(F.col("landed_at") <= F.lit(cutoff)) for feed in feeds]
+    archive_update.update_archive(out, resolved, *early)
+    return archive_update.update_archive(out, resolved, *feeds)
+
+
 def station_forecast_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily run in the lake model's file layout, with line numbers."""
     return archive.station_forecast_table(daily_forecast_run(spark, tables_dir))

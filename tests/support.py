@@ -41,6 +41,20 @@ def duckdb_query(sql: str, folder: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
+# Views over the input tables that further queries build on, by name.
+DERIVED_VIEWS = {
+    "daily_forecasts": "plans/station_daily_forecasts.sql",
+    "flow_curves": "operators/monthly_flow_curves.sql",
+    "observed_days": "sources/station_observed_days.sql",
+    "resolution": "operators/station_reach_resolution.sql",
+}
+
+
+def with_views(sql: str, *names: str) -> str:
+    """A query that may read the named views as well as the input tables."""
+    return "WITH " + ", ".join(f"{name} AS MATERIALIZED ({read_sql(DERIVED_VIEWS[name]).rstrip().rstrip(';')})" for name in names) + " " + sql
+
+
 def _normalise_column(s: pd.Series) -> pd.Series:
     if pd.api.types.is_datetime64_any_dtype(s):
         out = pd.to_datetime(s)
