@@ -14,6 +14,10 @@ data line, and the values are matched by name.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,6 +29,7 @@ from flowcast.sources import station_csv
 
 DEFAULT_FOLDER_PREFIX = "forecasted_boundary"
 DEFAULT_SOURCE_TAG = "geoglows"
+MANIFEST = "_manifest"
 
 # File names of the statistics, in file order, by statistic.
 FILE_STAT_NAMES = {
@@ -109,8 +114,10 @@ def station_csv_sink(
     ``run`` is a daily station forecast (station_id, issue_date, date, member
     and statistic columns, aligned). A series with any misaligned day is not
     written. Files already present for a written series are replaced; other
-    files are left alone, also that of a series that was written before and is
-    misaligned now (``written`` is false for it). Returns one row per station and issue date:
+    files are left alone. Once all files are written, tasks publish them side by
+    side. The report of each run is added to the archive's manifest, a Parquet table in
+    ``_manifest``: the file of a series that was written before and is misaligned now
+    is still there, but counts no longer. Returns the report, one row per station and issue date:
     station_id, issue_date, folder, file_name, n_rows, written.
     """
     spark = run.sparkSession
@@ -119,6 +126,7 @@ def station_csv_sink(
     # The daily run is far smaller than its inputs; checkpointing it once lets
     # the write and the report read it instead of recomputing the pipeline.
     run = run.checkpoint()
+    folder = f".writing-{uuid.uuid4().hex}"
     series = Window.partitionBy("station_id", "issue_date")
     cols = input_columns()
     marked = run.select(
@@ -137,18 +145,20 @@ def station_csv_sink(
         to_write.write.format(station_csv.FORMAT_NAME)
         .mode("append")
         .option("path", root)
+        .option("run", folder)
         .option("folder_prefix", folder_prefix)
         .option("source_tag", source_tag)
         .option("columns", "\t".join(cols))
         .option("header", "\t".join(file_header()))
         .save()
     )
+    _publish(spark, root, folder)
     summary = run.groupBy("station_id", "issue_date").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.min(F.col("aligned").cast("int")).alias("_all_aligned"),
     )
     written = F.col("_all_aligned") == 1
-    return summary.select(
+    report = summary.select(
         "station_id",
         "issue_date",
         archive_folder(F.col("issue_date"), folder_prefix).alias("folder"),
@@ -158,6 +168,35 @@ def station_csv_sink(
         F.when(written, F.col("_rows")).otherwise(F.lit(0)).cast("long").alias("n_rows"),
         written.alias("written"),
     )
+    report.withColumn("published_at", F.current_timestamp()).write.mode("append").parquet(f"{root}/{MANIFEST}")
+    return report
+
+
+def _publish(spark: SparkSession, root: str, folder: str) -> None:
+    """Move the files of a finished write into place, one task for each that wrote them."""
+    attempts = station_csv.written_attempts(root, folder)
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            moved = [sum(1 for _ in station_csv.publish(attempt, root)) for attempt in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(moved, pa.int64())], ["files"])
+
+    if attempts:
+        rows = spark.createDataFrame([(attempt,) for attempt in attempts], "attempt string").repartition(len(attempts))
+        rows.mapInArrow(move, "files long").write.format("noop").mode("overwrite").save()
+    station_csv.remove_run(root, folder)
+
+
+def _withdrawn(spark: SparkSession, root: str) -> DataFrame:
+    """Files that the newest report of their series doesn't list as written: folder and file_name."""
+    try:
+        reports = spark.read.schema("folder string, file_name string, written boolean, published_at timestamp").parquet(f"{root}/{MANIFEST}")
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], "folder string, file_name string")
+    newest = reports.groupBy("folder", "file_name").agg(F.max_by("written", "published_at").alias("written"))
+    return newest.filter(~F.col("written")).select("folder", "file_name")
 
 
 def _decoded_path(path: F.Column) -> F.Column:
@@ -174,7 +213,8 @@ def forecast_archive_scan(
     count; station_id is everything before the last ``_FLOW_cmd_<tag>_``.
     Columns: station_id, issue_date, issue_month (the folder's MM_YYYY),
     date, series ('ensemble_NN' or a statistic's file name without unit),
-    value_m3d.
+    value_m3d. Files that the archive's manifest lists as no longer written are
+    skipped; files without an entry count.
     """
     if "\\E" in source_tag:
         raise ValueError("source_tag may not contain \\E")
@@ -193,7 +233,7 @@ def forecast_archive_scan(
         "content",
         F.regexp_extract("path", r"([^/]+)/[^/]+$", 1).alias("folder"),
         F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
-    ).filter(F.col("file_name").rlike(name_pattern))
+    ).filter(F.col("file_name").rlike(name_pattern)).join(_withdrawn(spark, root.rstrip("/")), ["folder", "file_name"], "left_anti")
     lines = F.filter(
         F.split(F.regexp_replace("content", "\r", ""), "\n"), lambda line: line != F.lit("")
     )

@@ -6,10 +6,10 @@ data source: rows arrive as Arrow batches, partitioned by station and issue
 date and sorted by day, and each task writes the files of its own series.
 
 Tasks write below a hidden folder of the run inside the target. Once all have
-succeeded, the files of the attempts that count are renamed into place, each
-replacing its previous version; a failed job leaves the archive as it was. The
-target must be a filesystem path that the driver and every executor can reach
-(a shared mount).
+succeeded, the attempts that count are listed there, and tasks rename their
+files into place (:func:`publish`), each replacing its previous version; a
+failed write leaves the archive as it was. The target must be a filesystem path
+that the driver and every executor can reach (a shared mount).
 
 This module imports nothing from the rest of the package, so the writer can
 be shipped to executors by value.
@@ -20,6 +20,7 @@ from __future__ import annotations
 import os
 import shutil
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
@@ -34,7 +35,11 @@ class FilesWritten(WriterCommitMessage):
         self.folder = folder
 
 
-def _strip_scheme(path: str) -> str:
+ATTEMPTS_FILE = "attempts.txt"
+
+
+def local_path(path: str) -> str:
+    """The path as file functions take it, without a file scheme."""
     for prefix in ("file://", "file:"):
         if path.startswith(prefix):
             return path[len(prefix):]
@@ -45,8 +50,8 @@ class StationCsvWriter(DataSourceArrowWriter):
     """Writes each (station_id, issue_date) run of rows as one CSV file."""
 
     def __init__(self, options: dict):
-        self.root = _strip_scheme(options["path"]).rstrip("/")
-        self.pending = os.path.join(self.root, f".writing-{uuid.uuid4().hex}")
+        self.root = local_path(options["path"]).rstrip("/")
+        self.pending = os.path.join(self.root, options["run"])
         self.folder_prefix = options.get("folder_prefix", "forecasted_boundary")
         self.source_tag = options.get("source_tag", "geoglows")
         self.columns = options["columns"].split("\t")
@@ -86,22 +91,42 @@ class StationCsvWriter(DataSourceArrowWriter):
         return FilesWritten(attempt)
 
     def commit(self, messages) -> None:
-        for message in messages:
-            for folder, _, names in os.walk(message.folder):
-                target = os.path.join(self.root, os.path.relpath(folder, message.folder))
-                os.makedirs(target, exist_ok=True)
-                for name in names:
-                    os.replace(os.path.join(folder, name), os.path.join(target, name))
-        shutil.rmtree(self.pending, ignore_errors=True)
+        os.makedirs(self.pending, exist_ok=True)  # no task may have had a series
+        with open(os.path.join(self.pending, ATTEMPTS_FILE), "w", encoding="utf-8") as out:
+            out.writelines(f"{message.folder}\n" for message in messages)
 
     def abort(self, messages) -> None:
         shutil.rmtree(self.pending, ignore_errors=True)
 
 
+def written_attempts(root: str, run: str) -> list[str]:
+    """The folders with the files of a finished write, one per task."""
+    with open(os.path.join(local_path(root), run, ATTEMPTS_FILE), encoding="utf-8") as lines:
+        return lines.read().splitlines()
+
+
+def publish(attempt: str, root: str) -> Iterator[str]:
+    """Rename the files of one attempt into place; may run again after it was cut short."""
+    for folder, _, names in os.walk(attempt):
+        target = os.path.join(local_path(root), os.path.relpath(folder, attempt))
+        os.makedirs(target, exist_ok=True)
+        for name in names:
+            try:
+                os.replace(os.path.join(folder, name), os.path.join(target, name))
+            except FileNotFoundError:  # another attempt of this task was faster
+                continue
+            yield name
+
+
+def remove_run(root: str, run: str) -> None:
+    """Remove the hidden folder that a write made."""
+    shutil.rmtree(os.path.join(local_path(root), run), ignore_errors=True)
+
+
 class StationCsvDataSource(DataSource):
     """``df.write.format("flowcast_station_csv")``; see :class:`StationCsvWriter`.
 
-    Options: path, folder_prefix, source_tag, columns (tab-separated input
+    Options: path, run (the hidden folder's name), folder_prefix, source_tag, columns (tab-separated input
     columns in file order, starting with date) and header (the file's column
     names, tab-separated).
     """

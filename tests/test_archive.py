@@ -9,7 +9,7 @@ import pyarrow as pa
 
 from flowcast.plans.forecast_run import DAILY_MEMBER_COLS, DAILY_STAT_COLS
 from flowcast.sources import archive
-from flowcast.sources.station_csv import StationCsvWriter
+from flowcast.sources.station_csv import StationCsvWriter, publish, remove_run, written_attempts
 
 ISSUE = dt.date(2026, 4, 30)
 
@@ -77,10 +77,19 @@ def test_misaligned_series_is_not_written_and_rewrite_replaces(spark, scratch_di
     assert [f for f in os.listdir(folder) if f.endswith(".tmp")] == []
 
 
-def test_files_appear_on_commit_and_an_aborted_run_leaves_none(scratch_dir):
+def test_a_file_whose_series_is_misaligned_now_is_not_read(spark, scratch_dir):
+    archive.station_csv_sink(run_frame(spark, ["A_S", "B_S"]), scratch_dir)
+    archive.station_csv_sink(run_frame(spark, ["B_S"], {("B_S", 1): False}), scratch_dir)
+    stations = archive.forecast_archive_scan(spark, scratch_dir).select("station_id").distinct()
+    assert [r.station_id for r in stations.collect()] == ["A_S"]
+    archive.station_csv_sink(run_frame(spark, ["B_S"]), scratch_dir)
+    assert archive.forecast_archive_scan(spark, scratch_dir).select("station_id").distinct().count() == 2
+
+
+def test_files_appear_when_published_and_an_aborted_run_leaves_none(scratch_dir):
     frame = pd.DataFrame({"station_id": ["A_S", "A_S", "B_S"], "issue_date": [ISSUE] * 3, "date": [ISSUE] * 3, "x": [1.0, 2.0, 3.0]})
     batches = [pa.RecordBatch.from_pandas(frame[:1]), pa.RecordBatch.from_pandas(frame[1:])]
-    options = {"path": scratch_dir, "columns": "date\tx", "header": "date\tflow"}
+    options = {"path": scratch_dir, "columns": "date\tx", "header": "date\tflow", "run": ".run"}
     folder = os.path.join(scratch_dir, "forecasted_boundary_04_2026")
 
     failed = StationCsvWriter(options)
@@ -92,6 +101,11 @@ def test_files_appear_on_commit_and_an_aborted_run_leaves_none(scratch_dir):
     writer = StationCsvWriter(options)
     writer.write(iter(batches[:1]))  # an attempt that was lost and run again
     writer.commit([writer.write(iter(batches)), writer.write(iter([]))])
+    assert not os.path.exists(folder)
+    attempts = written_attempts(scratch_dir, ".run")
+    assert sorted(name for a in attempts for name in publish(a, scratch_dir)) == sorted(os.listdir(folder))
+    assert [name for a in attempts for name in publish(a, scratch_dir)] == []
+    remove_run(scratch_dir, ".run")
     assert os.listdir(scratch_dir) == ["forecasted_boundary_04_2026"]
     sizes = {name[:3]: len(pd.read_csv(os.path.join(folder, name))) for name in os.listdir(folder)}
     assert sizes == {"A_S": 2, "B_S": 1}

@@ -60,11 +60,13 @@ def test_two_registry_reaches_fail_the_job(spark):
         stations.reach_registry_scan(req, reg).collect()
 
 
-@pytest.mark.parametrize("requested", ["A_S", "B_S"])
+@pytest.mark.parametrize("requested", ["A_S", "B_S", "C_S"])
 def test_a_registry_conflict_fails_the_job_even_when_only_counted(spark, requested):
     req, reg, _, _ = frames(spark, [requested], [("A_S", 7), ("A_S", 8), ("B_S", 9)], [], [])
     with pytest.raises((PySparkException, Py4JJavaError)):
         stations.known_reach_lookup(req, reg).count()
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        stations.reach_registry_scan(req, reg).count()
 
 
 def test_distances_that_round_to_the_limit_match(spark):
