@@ -12,14 +12,16 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from flowcast.llm.documents import window_hashes, word_hashes
 
-_WORD = re.compile(r"\w+")
+# Letters of scripts without spaces between words: Thai, Lao, Burmese, Khmer, Japanese, Chinese.
+_SPACELESS = "\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\U00020000-\U0003FFFF"
+_WORD = re.compile(rf"[^\W{_SPACELESS}]+|[{_SPACELESS}]")
 _ANCHOR_WORDS = 8
 _FILTER_BITS = 22
 _TEXTS_AT_ONCE = 500
 
 
 def plain_words(text: str | None) -> np.ndarray:
-    """Hashes of a text's words in lower case, without punctuation."""
+    """Hashes of a text's words in lower case, without punctuation. In scripts without spaces each letter is a word."""
     return word_hashes(_WORD.findall((text or "").lower()))
 
 
@@ -113,7 +115,7 @@ def item_matches(
     benchmark: DataFrame,
     text: Column,
     edit_share: float = 0.1,
-    min_words: int = 5,
+    min_words: int = 1,
     block_words: int = 500_000,
     item_id_col: str = "item_id",
     item_text_col: str = "text",
@@ -121,8 +123,9 @@ def item_matches(
     """Columns that list the benchmark items found in a text, one per block of the benchmark.
 
     Items match up to an edit of every tenth word (``edit_share``), whatever their
-    case and punctuation. Items under ``min_words`` words would match by chance
-    and are left out; null items have no words. A benchmark of any size is read in
+    case and punctuation. Items under ten words match without edits. All items
+    with a word are searched; ``min_words`` leaves out shorter ones, which may match by
+    chance. Null items have no words. A benchmark of any size is read in
     blocks of at most ``block_words`` words (or one item), each of which is sent
     to all tasks on its own.
     """
