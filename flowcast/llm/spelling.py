@@ -48,41 +48,44 @@ def count_words(documents: DataFrame, text_col: str = "text", min_letters: int =
     return found.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def one_edit_apart(a: str, b: str) -> bool:
-    """Whether one inserted, deleted or replaced character turns one word into the other."""
-    a, b = sorted((a, b), key=len)
-    if len(b) - len(a) > 1:
-        return False
-    same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
-    return a != b and a[same + (len(a) == len(b)) :] == b[same + 1 :]
+def one_edit_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For rows of letters, whether one replaced letter turns ``a`` into ``b``, or one inserted where ``b`` is longer."""
+    if a.shape[1] == b.shape[1]:
+        return (a != b).sum(axis=1) == 1
+    start = np.logical_and.accumulate(a == b[:, :-1], axis=1).sum(axis=1)
+    end = np.logical_and.accumulate((a == b[:, 1:])[:, ::-1], axis=1).sum(axis=1)
+    return start + end >= a.shape[1]
 
 
-def letter_counts(words: list[str]) -> np.ndarray:
-    """One row per word with the number of times it holds each letter."""
-    codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
-    rows = np.repeat(np.arange(len(words)), [len(w) for w in words])
-    return np.bincount(rows * 256 + codes, minlength=len(words) * 256).reshape(-1, 256).astype(float)
-
-
-def near_pairs(left: list[str], right: list[str]) -> Iterator[tuple[int, int]]:
-    """Positions of the words of both lists that are one edit apart.
+def near_pairs(left: list[str], right: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the words of both lists that are one edit apart. The words of a list are equally long.
 
     One edit changes letter counts by a squared distance of at most two, which
     the Gram matrix of both lists gives for all pairs at once. Few others come
-    that near; they are told apart by comparing the words.
+    that near; they are told apart by comparing letters.
     """
-    if not left or not right:
-        return
-    a, b = letter_counts(left), letter_counts(right)
-    used = np.flatnonzero(a.any(axis=0) | b.any(axis=0))
-    a, b = a[:, used], b[:, used]
-    squares = (b * b).sum(axis=1)
-    for start in range(0, len(a), _STRIPE):
-        stripe = a[start : start + _STRIPE]
-        distances = (stripe * stripe).sum(axis=1)[:, None] + squares - 2 * (stripe @ b.T)
-        for i, j in zip(*(x.tolist() for x in np.nonzero(distances <= 2))):
-            if one_edit_apart(left[start + i], right[j]):
-                yield start + i, j
+    if left and right and len(left[0]) > len(right[0]):
+        return near_pairs(right, left)[::-1]
+    found = [(np.empty(0, int), np.empty(0, int))]
+    if left and right and len(right[0]) - len(left[0]) < 2:
+        letters = [np.frombuffer("".join(x).encode("latin-1"), np.uint8).reshape(len(x), -1) for x in (left, right)]
+        exact = np.float32 if letters[1].shape[1] < 2000 else np.float64
+        used = np.unique(np.concatenate([np.unique(x) for x in letters]))
+        a, b = (_letter_counts(np.searchsorted(used, x), len(used)).astype(exact) for x in letters)
+        squares = (b * b).sum(axis=1)
+        for start in range(0, len(a), _STRIPE):
+            stripe = a[start : start + _STRIPE]
+            distances = (stripe * stripe).sum(axis=1)[:, None] + squares - 2 * (stripe @ b.T)
+            i, j = np.nonzero(distances <= 2)
+            near = one_edit_apart(letters[0][start + i], letters[1][j])
+            found.append((start + i[near], j[near]))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _letter_counts(letters: np.ndarray, size: int) -> np.ndarray:
+    """One row per word with the number of times it holds each letter."""
+    places = letters + size * np.arange(len(letters))[:, None]
+    return np.bincount(places.ravel(), minlength=size * len(letters)).reshape(-1, size)
 
 
 def _class_counts(word: Column) -> list[Column]:
@@ -122,22 +125,31 @@ def _tile(low: Column, high: Column) -> Column:
     return F.struct(low.alias("low"), high.alias("high"))
 
 
+def _summary(words: list[list[str]], others: pa.Table, own: np.ndarray, near: np.ndarray) -> pa.Table:
+    """For each word with near ones, how many it has and the most frequent of them, the first in order of equal ones."""
+    ranks = np.argsort(np.argsort(np.array(words[1], object)))
+    less = -others["n"].to_numpy()
+    order = np.lexsort((ranks[near], less[near], own))
+    found, first, count = np.unique(own[order], return_index=True, return_counts=True)
+    best = near[order][first]
+    names = pa.array([words[0][i] for i in found], pa.string()), pa.array([words[1][i] for i in best], pa.string())
+    return pa.table({"word": names[0], "n_near": count.astype(np.int64), "less": less[best], "best": names[1]})
+
+
 def _near_words(words: DataFrame) -> DataFrame:
     """For each word with near words: how many there are (``n_near``) and the most frequent one (``best``, ``best_n`` times)."""
 
     def compared(tile: pa.Table) -> pa.Table:
         low, high = tile.filter(tile["low"]), tile.filter(pc.invert(tile["low"]))
         alone = tile["alone"][0].as_py()
-        sides = [list(zip(x["word"].to_pylist(), x["n"].to_pylist())) for x in (low, low if alone else high)]
-        near: dict[str, tuple[int, int, str]] = {}
-        for i, j in near_pairs(*([word for word, _ in side] for side in sides)):
-            ends = sides[0][i], sides[1][j]
-            for (word, _), (other, n) in [ends] if alone else [ends, ends[::-1]]:
-                count, less, best = near.get(word, (0, 0, ""))
-                near[word] = (count + 1, *min((less, best), (-n, other)))
-        return pa.table([list(near), *([x[i] for x in near.values()] for i in range(3))], schema)
-
-    schema = pa.schema([("word", pa.string()), ("n_near", pa.int64()), ("less", pa.int64()), ("best", pa.string())])
+        sides = low, low if alone else high
+        words = [x["word"].to_pylist() for x in sides]
+        pairs = near_pairs(*words)
+        results = [_summary(words, sides[1], *pairs)]
+        if not alone:
+            results.append(_summary(words[::-1], low, *pairs[::-1]))
+        return pa.concat_tables(results)
+
     tiles = _tiles(words).withColumn("alone", F.col("tile.low") == F.col("tile.high"))
     met = even_tasks(tiles, "tile").groupBy("tile").applyInArrow(compared, "word string, n_near long, less long, best string")
     best = F.min(F.struct("less", "best"))

@@ -109,14 +109,25 @@ def test_edited_benchmark_items_are_found(spark, documents):
     words = PASSAGE.split()
     edited = " ".join(words[10:20] + ["new"] + words[21:40]).upper() + "."
     items = spark.createDataFrame([(1, edited), (2, prose(30)), (3, None), (4, "ba")], "item_id long, text string")
-    found = [tuple(r) for r in contaminated_passages(documents, items).collect()]
+    found = [tuple(r) for r in contaminated_passages(documents, items, min_words=5).collect()]
     assert sorted(found) == [(1, 1, 1, 10, 40), (2, 1, 1, 34, 64)]
-    assert drop_contaminated(documents, items).count() == len(ROWS) - 2
+    assert drop_contaminated(documents, items, min_words=5).count() == len(ROWS) - 2
     assert contaminated_passages(documents, items.limit(0)).count() == 0
-    one_by_one = contaminated_passages(documents, items, block_words=1)
+    one_by_one = contaminated_passages(documents, items, min_words=5, block_words=1)
     assert sorted(tuple(r) for r in one_by_one.collect()) == sorted(found)
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    """Made-up items of one to four words, and sentences that \\w+ takes for a single word."""
+    texts = ["Say: what is DNA?", "what was dna", "他说：今天的天气非常好。明天", "今天的天气不好", "สวัสดีครับ", None, ""]
+    items = ["What is DNA", "dna", "今天的天气非常好", "สวัสดี", "!?", None]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.edits) for r in contaminated_passages(documents, benchmark).collect()}
+    assert found == {(0, 0, 0), (0, 1, 0), (1, 1, 0), (2, 2, 0), (4, 3, 0)}
+    assert [r.doc_id for r in drop_contaminated(documents, benchmark).orderBy("doc_id").collect()] == [3, 5, 6]
+
+
 def test_bit_parallel_distance_equals_the_plain_table():
     for _ in range(300):
         a, b = ([RANDOM.randint(0, 3) for _ in range(RANDOM.randint(1, 9))] for _ in "ab")
