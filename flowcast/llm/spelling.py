@@ -19,7 +19,7 @@ _LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
 _CLASSES = 3
 _TILE_WORDS = 4096
 _STRIPE = 512
-_COUNTED_WORDS = 500_000
+_COUNTED_WORDS = 150_000
 
 
 def count_words(documents: DataFrame, text_col: str = "text", min_letters: int = 6) -> DataFrame:
