@@ -10,7 +10,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from flowcast.llm.documents import original_id, ranked_id, text_encoder
+from flowcast.llm.documents import even_tasks, original_id, ranked_id, text_encoder
 from flowcast.llm.files import read_file, write_file
 
 _MAGIC = b"WVM1"
@@ -217,7 +217,7 @@ def read_token_shards(shards: DataFrame) -> DataFrame:
                     columns = [pa.array(doc_ids[own]), pa.array(row["first"] + starts[own]), pa.array(texts, pa.binary())]
                     yield pa.RecordBatch.from_arrays(columns, ["id", "start", "ids"])
 
-    spread = shards.select("shard", "first").repartition("shard")
+    spread = even_tasks(shards.select("shard", "first"), "shard")
     return spread.mapInArrow(documents, "id long, start long, ids binary").select(
         original_id(F.col("id")).alias("doc_id"), "start", "ids"
     )

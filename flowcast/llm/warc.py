@@ -14,12 +14,13 @@ from dataclasses import dataclass, field
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from flowcast.llm.documents import original_id, ranked_id
+from flowcast.llm.documents import even_tasks, original_id, ranked_id
 from flowcast.llm.files import read_file, write_file
 
 _VERSION = b"WARC/1.1\r\n"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r?\n")
 _MEMBER = b"\x1f\x8b\x08"
+_READ_BYTES = 1 << 16
 _IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -85,10 +86,34 @@ def _parse(data: bytes, at: int) -> tuple[dict, int]:
         raise ValueError("record cut off or of another length")
     if head.get("warc-block-digest", "").startswith("sha1:") and head["warc-block-digest"][5:] != _digest(block):
         raise ValueError("block digest differs")
-    http, _, payload = block.partition(b"\r\n\r\n")
+    is_http = head.get("content-type", "").lower().startswith("application/http")
+    http, _, payload = block.partition(b"\r\n\r\n") if is_http else (b"", b"", block)
+    if not _payload_fits(head, http, payload):
+        raise ValueError("payload digest differs")
     return {"head": head, "http": http, "payload": payload}, end + 8 + int(size)
 
 
+def _payload_fits(head: dict, http: bytes, payload: bytes) -> bool:
+    """Whether a payload has its digest, where that can be told: revisits have no payload, coded ones may be digested decoded."""
+    wanted = head.get("warc-payload-digest", "")
+    unclear = head.get("warc-type") == "revisit" or "warc-truncated" in head or re.search(rb"(?i)^(transfer|content)-encoding:", http, re.M)
+    return bool(unclear) or not re.fullmatch("sha1:[A-Z2-7]{32}", wanted) or wanted[5:] == _digest(payload)
+
+
+def _inflate(data: bytes, at: int) -> tuple[bytes | None, int, str]:
+    """The content of the gzip member at a position, its end, and what is wrong with it if it can't be read."""
+    reader, parts = zlib.decompressobj(31), []
+    try:
+        while not reader.eof and at < len(data):
+            parts.append(reader.decompress(data[at : at + _READ_BYTES]))
+            at += _READ_BYTES
+    except zlib.error as error:
+        return None, at, str(error)
+    if not reader.eof:
+        return None, at, "member cut off"
+    return b"".join(parts), min(at, len(data)) - len(reader.unused_data), ""
+
+
 def _salvage_plain(data: bytes, found: Salvaged, offset: int = 0, whole: bool = False) -> None:
     """Records of uncompressed bytes; after a failed check, from the next version line on."""
     at = 0
@@ -127,14 +152,8 @@ def salvage(data: bytes) -> Salvaged:
             found.gaps += [(at + a, at + b, why) for a, b, why in plain.gaps]
             at = end
             continue
-        reader = zlib.decompressobj(31)
-        try:
-            text = reader.decompress(data[at:]) if data.startswith(_MEMBER, at) else None
-            why = "no record starts here" if text is None else "member cut off"
-        except zlib.error as error:
-            text, why = None, str(error)
-        if text is not None and reader.eof:
-            end = len(data) - len(reader.unused_data)
+        text, end, why = _inflate(data, at) if data.startswith(_MEMBER, at) else (None, at, "no record starts here")
+        if text is not None:
             _salvage_plain(text, found, at, whole=True)
             found.gaps = [(a, end if a == at else b, w) for a, b, w in found.gaps]
         else:
@@ -281,5 +300,5 @@ def read_archives(archives: DataFrame) -> DataFrame:
         "archive string, page_id long, url string, record_type string, payload_bytes long, payload_digest string,"
         " refers_to long, payload binary, gap struct<start: long, end: long, reason: string>"
     )
-    read = archives.select("archive").repartition("archive").mapInArrow(records, schema)
+    read = even_tasks(archives.select("archive"), "archive").mapInArrow(records, schema)
     return read.withColumns({"page_id": original_id(F.col("page_id")), "refers_to": original_id(F.col("refers_to"))})

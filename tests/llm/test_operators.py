@@ -128,6 +128,27 @@ def test_short_items_and_scripts_without_spaces_are_found(spark):
     assert [r.doc_id for r in drop_contaminated(documents, benchmark).orderBy("doc_id").collect()] == [3, 5, 6]
 
 
+def test_payloads_of_other_records_are_whole_and_checked():
+    """Made-up records as other tools write them: extracted text, and a page whose payload digest is wrong."""
+    text = b"first paragraph\r\n\r\nsecond paragraph"
+    digest = format_record(0, "u", text, None, "2000-01-01T00:00:00Z").split(b"WARC-Payload-Digest: ")[1].split(b"\r\n")[0]
+
+    def record(kind, digest):
+        return b"WARC/1.0\r\nWARC-Type: %s\r\nContent-Type: text/plain\r\nWARC-Payload-Digest: %s\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (kind, digest, len(text), text)
+
+    found = salvage(record(b"conversion", digest) + record(b"resource", digest[:-3] + b"AAA") + record(b"conversion", b"md5:0"))
+    assert [x["payload"] for x in found.records] == [text, text]
+    assert [why for _, _, why in found.gaps] == ["payload digest differs"]
+
+
+def test_archives_and_shards_are_read_by_many_tasks(spark, folder, tokenizer_path):
+    texts = spark.createDataFrame([(i, prose(3), prose(3)) for i in range(400)], "doc_id long, text string, url string")
+    archives = write_archives(texts.selectExpr("doc_id AS page_id", "url", "text AS html").repartition(16), folder)
+    shards = write_token_shards(texts, f"{folder}/tokens", tokenizer_path, end_id=2)
+    assert read_archives(archives).rdd.getNumPartitions() >= 8
+    assert read_token_shards(shards).rdd.getNumPartitions() >= 8
+
+
 def test_bit_parallel_distance_equals_the_plain_table():
     for _ in range(300):
         a, b = ([RANDOM.randint(0, 3) for _ in range(RANDOM.randint(1, 9))] for _ in "ab")
