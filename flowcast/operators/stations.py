@@ -126,17 +126,15 @@ def stations_needing_lookup(
     )
 
 
-def nearest_reach(
+def reaches_within(
     located: DataFrame,
     reaches: DataFrame,
     max_distance_km: float = DEFAULT_MAX_DISTANCE_KM,
 ) -> DataFrame:
-    """Nearest reach within ``max_distance_km`` of each located station.
+    """All reaches within ``max_distance_km`` of each located station: station_id, reach_id, metres.
 
-    Distances are haversine on a 6371 km sphere, rounded to whole metres
-    before ranking; ties go to the lowest reach_id. Input: station_id,
-    latitude, longitude (rows lacking a coordinate are skipped). Output:
-    station_id, reach_id, distance_km.
+    Distances are haversine on a 6371 km sphere, rounded to whole metres. Stations
+    lacking a coordinate are skipped.
     """
     grid = Grid(max_distance_km + 0.0005)  # distances up to half a metre more round down to the limit
     limit_m = int(round(max_distance_km * 1000))
@@ -162,13 +160,25 @@ def nearest_reach(
     metres = rounded_metres(
         haversine_km(F.col("s_lat"), F.col("s_lon"), F.col("r_lat"), F.col("r_lon"))
     )
-    candidates = (
+    return (
         probes.join(placed, ["lat_cell", "lon_cell"])
         .select("station_id", "reach_id", metres.alias("metres"))
         .filter(F.col("metres") <= F.lit(limit_m))
     )
+
+
+def nearest_reach(
+    located: DataFrame,
+    reaches: DataFrame,
+    max_distance_km: float = DEFAULT_MAX_DISTANCE_KM,
+) -> DataFrame:
+    """Nearest reach within ``max_distance_km`` of each located station.
+
+    Ties (in whole metres) go to the lowest reach_id. Input: station_id,
+    latitude, longitude. Output: station_id, reach_id, distance_km.
+    """
     best = F.min(F.struct("metres", "reach_id"))
-    return candidates.groupBy("station_id").agg(best.alias("_best")).select(
+    return reaches_within(located, reaches, max_distance_km).groupBy("station_id").agg(best.alias("_best")).select(
         "station_id",
         F.col("_best.reach_id").alias("reach_id"),
         (F.col("_best.metres") / F.lit(1000.0)).alias("distance_km"),

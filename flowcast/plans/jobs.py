@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcast.operators import bias, daily, quality, stations
-from flowcast.plans import archive_update, corrected_run, flow_history, forecast_run, high_flow, reports
+from flowcast.plans import archive_update, corrected_run, flow_history, forecast_run, high_flow, reach_review, reports
 from flowcast.session import new_run_dir, shared_dir
 from flowcast.sources import archive, forecasts, history
 from flowcast.sources.tables import Tables
@@ -368,6 +368,13 @@ def reconstructed_flow_history(spark: SparkSession, tables_dir: str) -> DataFram
     return flow_history.reconstructed_flow_history(t.stations(), _resolved(t), _observed(t), t.simulated_flow(), _stored_curves(spark, t))
 
 
+def reach_assignment_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each station's observed flow goes with its own reach and with others nearby."""
+    t = Tables(spark, tables_dir)
+    locations = stations.station_locations(t.stations(), t.station_catalog())
+    return reach_review.reach_assignment_review(_resolved(t), locations, t.reaches(), _observed(t), t.simulated_flow())
+
+
 # High-flow warnings
 
 
