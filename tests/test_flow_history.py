@@ -8,7 +8,8 @@ import pytest
 
 from flowcast.plans import corrected_run, jobs
 from flowcast.plans.flow_history import reconstructed_flow_history
-from support import assert_frames_match, duckdb_query, ensemble_frame, read_sql, tables_dir, ts, with_views
+from flowcast.sources.tables import Tables
+from support import assert_frames_match, duckdb_query, ensemble_frame, normalise, read_sql, tables_dir, ts
 
 APRIL = dt.date(2026, 4, 1)
 OBSERVED = "source_file string, date date, flow_cmd double, qualifier string, downloaded_on date"
@@ -91,11 +92,22 @@ def test_later_downloads_leave_earlier_corrections_alone(spark):
 
 
 @pytest.mark.parametrize("data_set", ["sf0.01", "odd"])
-def test_pairs_are_observed_forecast_days(spark, data_set):
+def test_benefit_of_correction_matches_pandas(spark, data_set):
     folder = tables_dir(data_set)
+    t, key = Tables(spark, folder), ["station_id", "issue_date", "date"]
+    resolved = jobs.resolve_station_reaches(spark, folder).filter("reach_id is not null").select("station_id", "reach_id")
+    fixed = corrected_run.corrected_members_as_operated(t.stations(), resolved, t.forecast_ensembles(), t.observed_flow(), t.simulated_flow())
+    frames = fixed.filter("_m_corrected").toPandas(), duckdb_query(read_sql("plans/station_daily_forecasts.sql"), folder)
+    means = []
+    for name, frame in zip(("corrected", "raw"), frames):
+        members = frame[[c for c in frame.columns if c.startswith("ensemble_")]]
+        means.append(normalise(frame[key]).assign(**{name: members.mean(axis=1)}).dropna())
+    seen = duckdb_query(read_sql("sources/station_observed_days.sql"), folder).dropna(subset=["flow_cmd"])
+    pairs = means[0].merge(means[1], on=key).merge(normalise(seen[["station_id", "date", "flow_cmd"]]), on=["station_id", "date"])
+    expected = pairs.groupby("station_id").size().rename("n_pairs").to_frame()
+    for name in ("raw", "corrected"):
+        error = (pairs[name] - pairs["flow_cmd"]).groupby(pairs["station_id"])
+        expected[f"{name}_mean_error_m3d"], expected[f"{name}_mean_abs_error_m3d"] = error.mean(), error.apply(lambda e: e.abs().mean())
     actual = jobs.correction_benefit_by_station(spark, folder).toPandas()
-    assert len(actual) and (actual["corrected_mean_abs_error_m3d"] >= actual["corrected_mean_error_m3d"].abs() - 1e-6).all()
-    sql = """SELECT f.station_id, count(*) AS n_pairs FROM daily_forecasts f JOIN observed_days o USING (station_id, date)
-             WHERE f.ensemble_01_m3d IS NOT NULL AND o.flow_cmd IS NOT NULL AND NOT isnan(o.flow_cmd) GROUP BY ALL"""
-    pairs = duckdb_query(with_views(sql, "daily_forecasts", "observed_days"), folder).set_index("station_id")["n_pairs"]
-    assert (actual.set_index("station_id")["n_pairs"] <= pairs.reindex(actual["station_id"])).all()
+    assert len(actual)
+    assert_frames_match(actual, expected.reset_index(), ["station_id"], rel=1e-6, abs_tol=1e-3)
