@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from flowcast.llm.documents import ASCII_SPACE, ranked_id
+from flowcast.session import shared_dir
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -33,12 +34,15 @@ def drop_repeated_lines(
     Returns ``document`` (the input row as a struct), ``kept_text``, ``n_lines``
     (before dropping) and ``n_dropped``. A null or empty text is one empty line.
     Rows that share an id count as one document and are each returned; rows
-    without an id count together as the last document.
+    without an id count together as the last document. An empty table gives an
+    empty result.
 
-    Lines travel as 128-bit hashes. The join with the repeated keys is one that
-    adaptive execution can split, so a line that stands in a large share of all
+    Lines travel as 128-bit hashes. The repeated keys are stored before they are
+    joined: adaptive execution splits a join's large partitions only if no
+    grouping shares its shuffle. So a line that stands in a large share of all
     documents doesn't hold up a task. Texts are shuffled once, by document.
     """
+    shared_dir(documents.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
     rank = ranked_id(F.col(id_col))
     keys = F.transform(F.split(text, "\n", -1), line_key)
@@ -52,6 +56,7 @@ def drop_repeated_lines(
         .agg(F.min("id").alias("first"), F.count_distinct("id").alias("n"))
         .where(F.col("n") >= min_documents)
         .select("h1", "h2", "first")
+        .checkpoint()
     )
     dropped = (
         lines.join(repeated, ["h1", "h2"])
