@@ -13,27 +13,45 @@ from flowcast.llm.documents import ranked_id, window_hashes, word_hashes
 
 _WINDOWS_PER_BUCKET = 2_000_000
 _BYTES_PER_WORD = 6
+_STORED_BYTES = 9
 
 
 def _words(text: str | None) -> list[bytes]:
     return (text or "").encode().split()
 
 
-def _low_bytes(hashes: np.ndarray) -> bytes:
-    """The hashes without their top byte, which their bucket tells."""
-    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :7].tobytes()
+def _more_bits(words: np.ndarray, window: int) -> np.ndarray:
+    """32 further hash bits of each window, independent of its first 64."""
+    swapped = words >> np.uint64(32) | words << np.uint64(32)
+    return (window_hashes(swapped, window) >> np.uint64(32)).astype(np.uint32)
 
 
-def _whole(low: bytes, bucket: int, bucket_bits: int) -> np.ndarray:
-    hashes = np.zeros((len(low) // 7, 8), np.uint8)
-    hashes[:, :7] = np.frombuffer(low, np.uint8).reshape(-1, 7)
-    hashes[:, 7] = bucket >> (bucket_bits - 8)
-    return hashes.view("<u8").ravel()
+def _stored(hashes: np.ndarray, more: np.ndarray, bucket_bits: int) -> bytes:
+    """Each window's hash bytes, the highest first, from the first that its bucket's number doesn't tell."""
+    told = bucket_bits // 8
+    both = np.hstack([hashes.astype(">u8").view(np.uint8).reshape(-1, 8), more.astype(">u4").view(np.uint8).reshape(-1, 4)])
+    return both[:, told : told + _STORED_BYTES].tobytes()
 
 
-def _starts(values: np.ndarray) -> np.ndarray:
-    """Where each run of equal values begins."""
-    return np.flatnonzero(np.r_[True, values[1:] != values[:-1]][: len(values)])
+def _whole(stored: bytes, bucket: int, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Undo :func:`_stored`; further bits that weren't stored are 0."""
+    told = bucket_bits // 8
+    both = np.zeros((len(stored) // _STORED_BYTES, 12), np.uint8)
+    both[:, :told] = np.frombuffer((bucket >> bucket_bits % 8).to_bytes(told, "big"), np.uint8)
+    both[:, told : told + _STORED_BYTES] = np.frombuffer(stored, np.uint8).reshape(-1, _STORED_BYTES)
+    hashes, more = (np.ascontiguousarray(x) for x in (both[:, :8], both[:, 8:]))
+    return hashes.view(">u8").ravel().astype(np.uint64), more.view(">u4").ravel().astype(np.uint32)
+
+
+def _is_new(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row differs from the one before it."""
+    changes = np.logical_or.reduce([x[1:] != x[:-1] for x in columns])
+    return np.r_[True, changes][: len(columns[0])]
+
+
+def _starts(*columns: np.ndarray) -> np.ndarray:
+    """Where each run of equal rows begins."""
+    return np.flatnonzero(_is_new(*columns))
 
 
 def _by_document(ids: np.ndarray, hashes: np.ndarray) -> tuple[list[int], list[bytes]]:
@@ -64,14 +82,19 @@ def _hashed_windows(batches: Iterator[pa.RecordBatch], window: int, bucket_bits:
         ids = batch.column("id").to_numpy()
         texts = batch.column("text")
         order = np.argsort(ids, kind="stable")
-        parts = [window_hashes(word_hashes(_words(texts[int(i)].as_py())), window) for i in order]
+        parts, more_parts = [], []
+        for i in order:
+            words = word_hashes(_words(texts[int(i)].as_py()))
+            parts.append(window_hashes(words, window))
+            more_parts.append(_more_bits(words, window))
         hashes = np.concatenate([np.empty(0, np.uint64), *parts])
+        more = np.concatenate([np.empty(0, np.uint32), *more_parts])
         if not len(hashes):
             continue
         ids = np.repeat(ids[order], [len(x) for x in parts])
-        del parts
+        del parts, more_parts
         by_hash = np.argsort(hashes, kind="stable")
-        new = np.r_[True, hashes[by_hash][1:] != hashes[by_hash][:-1]]
+        new = _is_new(hashes[by_hash], more[by_hash])
         first = by_hash[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))[~new]]
         later = by_hash[~new]
         known = np.sort(later[ids[later] > ids[first]])
@@ -81,10 +104,10 @@ def _hashed_windows(batches: Iterator[pa.RecordBatch], window: int, bucket_bits:
         keys = [-1 - owner for owner in owners]
         packed_ids: list[bytes | None] = [None] * len(keys)
         sizes: list[bytes | None] = [None] * len(keys)
-        hashes, ids = hashes[alone], ids[alone]
+        hashes, more, ids = hashes[alone], more[alone], ids[alone]
         buckets = (hashes >> np.uint64(64 - bucket_bits)).astype(np.uint16 if bucket_bits <= 16 else np.uint32)
         by_bucket = np.argsort(buckets, kind="stable")
-        hashes, ids = hashes[by_bucket], ids[by_bucket]
+        hashes, more, ids = hashes[by_bucket], more[by_bucket], ids[by_bucket]
         numbers, starts = np.unique(buckets[by_bucket], return_index=True)
         for number, start, end in zip(numbers.tolist(), starts, [*starts[1:], len(hashes)]):
             own = ids[start:end]
@@ -92,7 +115,7 @@ def _hashed_windows(batches: Iterator[pa.RecordBatch], window: int, bucket_bits:
             keys.append(number)
             packed_ids.append(own[:1].tobytes() + _packed(np.diff(own[runs])))
             sizes.append(_packed(np.diff(np.r_[runs, len(own)])))
-            packed_hashes.append(_low_bytes(hashes[start:end]))
+            packed_hashes.append(_stored(hashes[start:end], more[start:end], bucket_bits))
         columns = [pa.array(x, pa.binary()) for x in (packed_ids, sizes, packed_hashes)]
         yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), *columns], ["bucket", "ids", "sizes", "hashes"])
 
@@ -111,10 +134,12 @@ def _repeated_windows(table: pa.Table, bucket_bits: int) -> pa.Table:
     else:
         rows = list(zip(*(table.column(c).to_pylist() for c in ("ids", "sizes", "hashes"))))
         ids = np.concatenate([_entries(i, s) for i, s, _ in rows])
-        hashes = np.concatenate([_whole(h, bucket, bucket_bits) for *_, h in rows])
+        hashes, more = _whole(b"".join(h for *_, h in rows), bucket, bucket_bits)
         order = np.argsort(hashes, kind="stable")
-        hashes, ids = hashes[order], ids[order]
-        starts = _starts(hashes)
+        if len(_starts(hashes[order])) < len(_starts(hashes[order], more[order])):
+            order = np.lexsort((more, hashes))
+        hashes, more, ids = hashes[order], more[order], ids[order]
+        starts = _starts(hashes, more)
         first = np.repeat(np.minimum.reduceat(ids, starts), np.diff(np.r_[starts, len(ids)]))
         late = np.flatnonzero(ids > first)
         late = late[np.argsort(ids[late], kind="stable")]
@@ -155,10 +180,12 @@ def remove_repeated_passages(
     that share an id count as one document; rows without an id count together
     as the last document.
 
-    Every window is hashed with 64 bits; among n windows, n**2 / 2**65 pairs are
-    expected to collide by chance. Hashes are dealt out by their top bits in
-    packed form, about 8 bytes a window, into buckets whose number follows the
-    size of the texts, so that the memory of a task stays the same.
+    Documents are compared by window hashes of 80 bits, 88 from about 0.8 TB of
+    text on and 96 from about 200 TB on: among n windows, n**2 / 2**(bits + 1)
+    pairs are expected to be equal by chance, 0.00001 in 30 GB and less than one in
+    100 TB. Hashes are dealt out by their top bits in packed form, about 9 bytes
+    a window, into buckets whose number follows the size of the texts, so that
+    the memory of a task stays the same. An empty table gives an empty result.
     """
     text = F.col(text_col)
     size = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
