@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import json
 import os
 import unicodedata
 from collections.abc import Callable, Iterable
@@ -112,8 +113,8 @@ class TextEncoder:
     _RUNS = regex.compile(r"\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
     _NOT_PLAIN = regex.compile(r"['\s]|<\||[^\x00-\u024F]|\u0130")
 
-    def __init__(self, tokenizer_path: str):
-        self._tokenizer = Tokenizer.from_file(tokenizer_path)
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
         self._lookup = self._tokenizer.model.tokenize
         visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in visible]
@@ -159,8 +160,41 @@ class TextEncoder:
         return self._ids[np.repeat(starts - ends + sizes, sizes) + steps]
 
 
+class PlainEncoder:
+    """Encodes whole texts with any tokenizer file, slower than :class:`TextEncoder`."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+
+    def encode_all(self, texts: Iterable[str | None]) -> list[np.ndarray]:
+        """Token ids of each text (none for a null text), without special tokens."""
+        found = self._tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
+        return [np.array(x.ids, np.uint32) for x in found]
+
+
+# The settings of tokenizer files whose texts can be encoded word by word.
+_LOWER_CASE = {
+    "type": "Sequence",
+    "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}],
+}
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+
+def _works_by_word(tokenizer: Tokenizer) -> bool:
+    settings = json.loads(tokenizer.to_str())
+    steps = (settings["pre_tokenizer"] or {}).get("pretokenizers") or [{}]
+    return (
+        settings["normalizer"] == _LOWER_CASE
+        and [x["type"] for x in steps[1:]] == ["ByteLevel"]
+        and steps[0].get("pattern") == {"Regex": _WORD_PATTERN}
+        and not steps[1]["add_prefix_space"]
+        and all(x["content"].startswith("<|") for x in settings["added_tokens"])
+    )
+
+
 @functools.lru_cache(maxsize=2)
-def text_encoder(tokenizer_path: str) -> TextEncoder:
+def text_encoder(tokenizer_path: str) -> TextEncoder | PlainEncoder:
     """The process's encoder for a tokenizer file; tasks of one worker share its words."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return TextEncoder(tokenizer_path)
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    return TextEncoder(tokenizer) if _works_by_word(tokenizer) else PlainEncoder(tokenizer)

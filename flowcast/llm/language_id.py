@@ -97,13 +97,20 @@ def identify_languages(
     Returns ``page_id``, ``lang``, ``probability`` and ``declared``. A page without
     text, markup or address is judged by what it has. Rows are judged one by one,
     whatever their id. Page texts are only read; what is joined are counts by host.
+    A model fitted to no rows knows no language: ``lang`` and ``probability`` are
+    then null.
     """
     n = len(model.languages)
-    if not n:
-        raise ValueError("the model knows no language")
     html = F.coalesce(F.col(html_col), F.lit(""))
     host = F.lower(F.coalesce(F.regexp_extract(url_col, r"^[A-Za-z][\w+.-]*://(?:[^/@]*@)?([^/:?#]+)", 1), F.lit("")))
     declared = F.lower(F.regexp_extract(html, r"(?i)<html\b[^>]*\blang\s*=\s*[\"']?([a-z]{2,3})\b", 1))
+    if not n:
+        return pages.select(
+            F.col(id_col).cast("long").alias("page_id"),
+            F.lit(None).cast("string").alias("lang"),
+            F.lit(None).cast("double").alias("probability"),
+            F.nullif(declared, F.lit("")).alias("declared"),
+        )
     judged = pages.select(
         F.col(id_col).cast("long").alias("page_id"),
         host.alias("host"),

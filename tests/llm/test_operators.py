@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -21,7 +22,7 @@ from flowcast.llm.near_duplicates import keep_one_of_each, near_duplicates
 from flowcast.llm.neighbours import nearest_neighbours
 from flowcast.llm.packing import pack_sequences, plan_sequences, token_pieces
 from flowcast.llm.quality import fit_importance, kth_largest, resample
-from flowcast.llm.substring_dedup import remove_repeated_passages
+from flowcast.llm.substring_dedup import _repeated_windows, _stored, _whole, remove_repeated_passages
 from flowcast.llm.token_shards import WaveletMatrix, read_token_shards, write_token_shards
 from flowcast.llm.warc import format_record, read_archives, salvage, write_archives
 
@@ -96,6 +97,47 @@ def test_passages_stay_only_in_their_first_document(documents):
     assert all(r.n_removed == sum(x.end - x.start for x in r.removed) for r in found)
 
 
+def test_a_line_in_most_documents_is_split_over_tasks(spark):
+    """With thresholds low enough for few rows, adaptive execution splits the join on a line's hash."""
+    texts = [(i, f"one line that they all hold\n{prose(3)} {i}") for i in range(20_000)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string").repartition(8).checkpoint()
+    low = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+    }
+    before = {name: spark.conf.get(name, None) for name in low}
+    try:
+        for name, value in low.items():
+            spark.conf.set(name, value)
+        cleaned = drop_repeated_lines(documents)
+        assert sum(r.n_dropped for r in cleaned.collect()) == len(texts) - 1
+        assert "skew=true" in cleaned._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+@pytest.mark.parametrize("bits", [8, 13, 16, 21, 24])
+def test_windows_with_partly_equal_hashes_are_told_apart(bits):
+    """Made-up hashes: the first 64 bits are equal, the further ones are not."""
+    hashes = np.array([2**63 + 5] * 4 + [2**63 + 6], np.uint64)
+    more = np.array([1, 2, 1, 3, 1], np.uint32) << np.uint32(24)
+    bucket = 2 ** (bits - 1)
+    stored = _stored(hashes, more, bits)
+    assert len(stored) == 9 * len(hashes)
+    whole, further = _whole(stored, bucket, bits)
+    assert whole.tolist() == hashes.tolist() and (further >> 24).tolist() == [1, 2, 1, 3, 1]
+    # documents 10 to 14 with one window each; the last byte tells the width of the numbers before it
+    ids = np.array([10], "<i8").tobytes() + bytes([1, 1, 1, 1]) + bytes([1])
+    sizes = bytes([1, 1, 1, 1, 1]) + bytes([1])
+    rows = pa.table({"bucket": [bucket], "ids": [ids], "sizes": [sizes], "hashes": [stored]})
+    found = _repeated_windows(rows, bits).to_pylist()
+    assert found == [{"id": 12, "repeated": hashes[:1].tobytes()}]
+
+
 def test_near_duplicates_are_grouped(documents):
     found = near_duplicates(documents, shingle=5, percent=80).collect()
     groups = {r.doc_id: r.component_id for r in found if r.doc_id}
@@ -170,6 +212,14 @@ def test_encoding_equals_the_tokenizer(tokenizer_path):
         assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids, ascii(text)
 
 
+def test_other_tokenizer_files_give_their_own_ids(spark, documents, folder):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    plain = Tokenizer.from_file(path)
+    found = read_token_shards(write_token_shards(documents, folder, path, end_id=50256)).collect()
+    expected = [(rank(i), plain.encode(t or "", add_special_tokens=False).ids + [50256]) for i, t in ROWS]
+    assert sorted((rank(r.doc_id), np.frombuffer(r.ids, "<u4").tolist()) for r in found) == sorted(expected)
+
+
 def test_packing_leaves_no_gaps(documents, tokenizer_path):
     pieces = token_pieces(documents, tokenizer_path, end_id=1, capacity=512)
     packed = pack_sequences(pieces, 512).collect()
@@ -287,6 +337,18 @@ def test_languages_of_held_out_pages(spark):
     assert len(found) == len(pages) + 2
     assert all(found[i] == lang for i, _, _, lang in pages)
     assert identify_languages(frame.limit(0), model).count() == 0
+    unknown = identify_languages(frame, fit_languages(spark.createDataFrame([], "lang string, text string"))).collect()
+    assert len(unknown) == len(found) and {(r.lang, r.probability) for r in unknown} == {(None, None)}
+    assert {r.page_id: r.declared for r in unknown}[91] == "fr"
+
+
+def test_empty_tables_give_empty_results(spark, folder, tokenizer_path):
+    none = spark.createDataFrame([], "doc_id long, text string, page_id long, url string, html string")
+    assert drop_repeated_lines(none).count() == 0
+    assert remove_repeated_passages(none).count() == 0
+    assert near_duplicates(none).count() == 0
+    assert read_archives(write_archives(none, f"{folder}/pages")).count() == 0
+    assert read_token_shards(write_token_shards(none, f"{folder}/tokens", tokenizer_path, end_id=2)).count() == 0
 
 
 def test_neighbours_are_found_among_copies_and_odd_vectors(spark):
