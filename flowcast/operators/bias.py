@@ -14,11 +14,12 @@ linearly on cdf and clamped to the curve's first and last flow. A forecast
 above the historical maximum is therefore capped at it. Null stays null and
 NaN stays NaN.
 
-Both lookups are as-of joins written as windows: the knots of a curve are
+Both steps are piecewise linear, so together they are one curve per station and
+month, made from the two before any forecast is touched; a value is looked up
+once. Lookups are as-of joins written as windows: the knots of a curve are
 unioned with the values to map, sorted together, and each value takes the
-nearest knot below and above it. The first lookup depends only on the reach,
-so it runs before the forecast is fanned out to stations. A curve is tiny
-(at most one knot per historical day of its month), so its knots are copied
+nearest knot below and above it. A curve is tiny
+(at most two knots per historical day of its month), so its knots are copied
 into ``salt_buckets`` groups and the values spread over them: a hot reach or
 station never lands in one task.
 """
@@ -27,7 +28,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowcast.functions.flow import SECONDS_PER_DAY, is_missing, utc_day, utc_month
@@ -202,6 +203,17 @@ def _curve_knots(curves: DataFrame, kind: str, id_col: str, id_type: str) -> Dat
     )
 
 
+def _interpolated(at: Column, axis: str, result: str) -> Column:
+    """The ``result`` field of a curve where its ``axis`` field is ``at``, clamped to the curve's ends."""
+    lo, hi = F.col("_lo"), F.col("_hi")
+    return (
+        F.when(F.isnan(at), F.lit(float("nan")))
+        .when(lo.isNull(), hi[result])
+        .when(hi.isNull() | (lo[axis] == at), lo[result])
+        .otherwise(lo[result] + (at - lo[axis]) * (hi[result] - lo[result]) / (hi[axis] - lo[axis]))
+    )
+
+
 def to_probability(
     values: DataFrame,
     curves: DataFrame,
@@ -212,7 +224,6 @@ def to_probability(
 
     ``values`` holds reach_id, issue_date, valid_time, ``label`` and flow_m3s.
     """
-    x = F.col("flow_m3s")
     keyed = values.withColumn("month", utc_month(F.col("valid_time")))
     found = _neighbour_knots(
         keyed,
@@ -223,25 +234,13 @@ def to_probability(
         ["issue_date", "valid_time", label],
         salt_buckets,
     )
-    lo, hi = F.col("_lo"), F.col("_hi")
-    p = (
-        F.when(F.isnan(x), F.lit(float("nan")))
-        .when(lo.isNull(), hi.p)
-        .when(hi.isNull(), F.lit(1.0))
-        .when(lo.x == x, lo.p)
-        .otherwise(lo.p + (x - lo.x) * (hi.p - lo.p) / (hi.x - lo.x))
-    )
     return found.select(
-        *[c for c in keyed.columns], p.alias("_p"), (F.col("_n") >= 2).alias("_sim_ok")
+        *keyed.columns, _interpolated(F.col("flow_m3s"), "x", "p").alias("_p"), (F.col("_n") >= 2).alias("_sim_ok")
     )
 
 
 def from_probability(
-    values: DataFrame,
-    curves: DataFrame,
-    label: str,
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
-    keep_partitioning: bool = False,
+    values: DataFrame, curves: DataFrame, label: str, salt_buckets: int = DEFAULT_SALT_BUCKETS
 ) -> DataFrame:
     """Map ``_p`` to flow on each station's observed curve; finish the correction.
 
@@ -249,14 +248,7 @@ def from_probability(
     ``label``, flow_m3s, ``_p`` and ``_sim_ok``. Output replaces flow_m3s by
     the corrected flow where both curves have two or more knots, and adds
     bias_corrected.
-
-    Values are spread over salt groups by issue date and UTC day, so all
-    values of one station, issue and day share a partition. With
-    ``keep_partitioning`` the output also carries ``month`` and ``_salt``;
-    grouping by them together with the station, issue and day keeps the
-    window's partitioning and needs no further shuffle.
     """
-    p = F.col("_p")
     found = _neighbour_knots(
         values,
         _curve_knots(curves, OBSERVED, "station_id", "string"),
@@ -265,18 +257,11 @@ def from_probability(
         "knot_cdf",
         [F.col("issue_date"), utc_day(F.col("valid_time"))],
         salt_buckets,
-        keep_salt=keep_partitioning,
-    )
-    lo, hi = F.col("_lo"), F.col("_hi")
-    mapped = (
-        F.when(F.isnan(p), F.lit(float("nan")))
-        .when(lo.isNull(), hi.x)
-        .when(hi.isNull(), lo.x)
-        .when(lo.p == p, lo.x)
-        .otherwise(lo.x + (p - lo.p) * (hi.x - lo.x) / (hi.p - lo.p))
     )
-    ok = F.col("_sim_ok") & (F.col("_n") >= 2)
-    extra = ["month", "_salt"] if keep_partitioning else []
+    return _corrected(found, label, _interpolated(F.col("_p"), "p", "x"), F.col("_sim_ok") & (F.col("_n") >= 2))
+
+
+def _corrected(found: DataFrame, label: str, mapped: Column, ok: Column, *extra: str) -> DataFrame:
     return found.select(
         "station_id",
         "reach_id",
@@ -289,6 +274,33 @@ def from_probability(
     )
 
 
+def station_maps(resolved: DataFrame, curves: DataFrame) -> DataFrame:
+    """Forecast flow to corrected flow, as one piecewise-linear curve per station and month.
+
+    The curve bends where the reach's simulated curve has a knot, and where that
+    reaches the cdf of an observed knot. Columns: station_id, month, flow_m3s and
+    mapped_m3s. A month in which either curve has fewer than two knots has none.
+    """
+    key = ["station_id", "month"]
+    observed = _curve_knots(curves, OBSERVED, "station_id", "string")
+    simulated = _curve_knots(curves, SIMULATED, "reach_id", "long").join(
+        resolved.select("station_id", "reach_id"), "reach_id"
+    )
+
+    def placed(knots: DataFrame, on: DataFrame) -> DataFrame:
+        """Knots of one curve between those of the other, by cdf."""
+        own = F.count(F.lit(1)).over(Window.partitionBy(*key))
+        values = knots.select(*key, F.col("knot_flow").alias("flow"), F.col("knot_cdf").alias("_p"), own.alias("_own"))
+        found = _neighbour_knots(values, on, key, "_p", "knot_cdf", ["flow"], salt_buckets=1)
+        return found.filter((F.col("_own") >= 2) & (F.col("_n") >= 2))
+
+    other_flow = _interpolated(F.col("_p"), "p", "x")
+    inside = (F.col("_lo.p") < F.col("_p")) & F.col("_hi").isNotNull()
+    bends = placed(simulated, observed).select(*key, F.col("flow").alias("flow_m3s"), other_flow.alias("mapped_m3s"))
+    more = placed(observed, simulated).filter(inside)
+    return bends.unionByName(more.select(*key, other_flow.alias("flow_m3s"), F.col("flow").alias("mapped_m3s")))
+
+
 def quantile_map(
     reach_values: DataFrame,
     resolved: DataFrame,
@@ -300,12 +312,37 @@ def quantile_map(
     """Correct reach-level forecast values for every resolved station of the reach.
 
     ``reach_values``: reach_id, issue_date, valid_time, ``label``, flow_m3s
-    (non-null). ``resolved``: station_id, reach_id. See
-    :func:`from_probability` for ``keep_partitioning``.
+    (non-null). ``resolved``: station_id, reach_id.
+
+    Values are spread over salt groups by issue date and UTC day, so all
+    values of one station, issue and day share a partition. With
+    ``keep_partitioning`` the output also carries ``month`` and ``_salt``;
+    grouping by them together with the station, issue and day keeps the
+    window's partitioning and needs no further shuffle.
     """
-    step1 = to_probability(reach_values, curves, label, salt_buckets)
-    fanned = join_lookup(step1, resolved.select("station_id", "reach_id"), "reach_id")
-    return from_probability(fanned, curves, label, salt_buckets, keep_partitioning)
+    key = ["station_id", "month"]
+    following = Window.partitionBy(*key).orderBy("flow_m3s", "mapped_m3s")
+    # the corrected flow takes the place of the cdf
+    knots = station_maps(resolved, curves).select(
+        *key,
+        F.col("flow_m3s").alias("knot_flow"),
+        F.col("mapped_m3s").alias("knot_cdf"),
+        F.lead("flow_m3s").over(following).alias("next_flow"),
+        F.lead("mapped_m3s").over(following).alias("next_cdf"),
+    )
+    values = join_lookup(reach_values, resolved.select("station_id", "reach_id"), "reach_id")
+    found = _neighbour_knots(
+        values.withColumn("month", utc_month(F.col("valid_time"))),
+        knots,
+        key,
+        "flow_m3s",
+        "knot_flow",
+        [F.col("issue_date"), utc_day(F.col("valid_time"))],
+        salt_buckets,
+        keep_salt=keep_partitioning,
+    )
+    extra = ["month", "_salt"] if keep_partitioning else []
+    return _corrected(found, label, _interpolated(F.col("flow_m3s"), "x", "p"), F.col("_n") > 0, *extra)
 
 
 def simulated_vs_observed_monthly(

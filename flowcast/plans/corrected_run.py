@@ -3,9 +3,9 @@
 Correction is per station, so it happens before the daily roll-up: the
 reach's sub-daily members and statistics are mapped through the station's
 curves and then rolled up by the same rules as the uncorrected run. Incomplete
-timesteps and the high-resolution member go before the mapping. The second mapping window spreads a station's values over
-salt groups by issue date and day, so every value of a station, issue and day
-sits in one partition: the daily roll-up and the pivot group by
+timesteps and the high-resolution member go before the mapping. The mapping
+window spreads a station's values over salt groups by issue date and day, so
+every value of a station, issue and day sits in one partition: the daily roll-up and the pivot group by
 the window's partition keys as well and need no further shuffle of the
 sub-daily values.
 """
@@ -82,7 +82,7 @@ def bias_correct_stats(
     return quantile_map(values, resolved, curves, "statistic", salt_buckets)
 
 
-# Partition keys of the second mapping window; grouping by them as well keeps
+# Partition keys of the mapping window; grouping by them as well keeps
 # its partitioning, so the pivot and the daily roll-up need no shuffle.
 MAPPING_PARTITION = ("month", "_salt")
 

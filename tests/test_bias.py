@@ -37,6 +37,15 @@ def test_worked_example(spark):
     assert out["bias_corrected"].all()
 
 
+def test_one_curve_per_station_holds_the_bends_of_both(spark):
+    curves = curve_rows("simulated", "1", [1, 3]) + curve_rows("observed", "S", [10, 20, 50, 60])
+    curves += curve_rows("observed", "T", [7])
+    resolved = spark.createDataFrame([("S", 1), ("T", 1), ("U", 2)], "station_id string, reach_id bigint")
+    found = bias.station_maps(resolved, spark.createDataFrame(curves, CURVE_SCHEMA)).collect()
+    # simulated cdf 0.5 and 1 at flows 1 and 3; it passes 0.75, the cdf of observed flow 50, at 2
+    assert sorted(tuple(r) for r in found) == [("S", 4, 1.0, 20.0), ("S", 4, 2.0, 50.0), ("S", 4, 3.0, 60.0)]
+
+
 def test_nan_stays_nan(spark):
     curves = curve_rows("simulated", "1", [1, 2, 3, 4]) + curve_rows("observed", "S", [10, 20, 30, 40])
     out = mapped(spark, curves, [float("nan"), 1.5])
