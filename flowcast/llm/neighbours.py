@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
@@ -11,6 +9,13 @@ from pyspark.sql import DataFrame, Window, functions as F
 from flowcast.llm.documents import original_id, ranked_id
 
 _BATCH = 512
+# Queries that search a shard together; more are dealt into parts, each with a copy of the shard.
+_QUERIES = 20_000
+
+
+def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
+    """A column of lists of one length as rows of a matrix."""
+    return column.combine_chunks().flatten().to_numpy().reshape(-1, width)
 
 
 def _distances(vectors: np.ndarray, at: np.ndarray, queries: np.ndarray) -> np.ndarray:
@@ -126,7 +131,8 @@ def nearest_neighbours(
     smallest ids, which is all a result can need; so copies neither fill a shard
     nor the graph. Nodes are dealt
     by hash into shards of about ``shard_size``, each with a graph of its own.
-    Every block of queries searches every shard, and the best are merged.
+    Every query searches every shard, and the best are merged. A task holds one
+    shard and at most about ``_QUERIES`` queries at a time, however many there are.
     """
     def usable(rows: DataFrame) -> DataFrame:
         picked = rows.select(ranked_id(F.col(id_col)).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
@@ -149,51 +155,50 @@ def nearest_neighbours(
     shards = -(-nodes.count() // shard_size) or 1
 
     def index(table: pa.Table) -> pa.Table:
-        points = np.array(table.column("vector").to_pylist(), np.float64)
-        graph = build_graph(points.astype(np.float32), degree, beam // 2)
-        row = {"shard": table.column("shard")[0], "points": points.tobytes(), "graph": graph.astype(np.int32).tobytes()}
-        return pa.table({name: [x] for name, x in row.items()} | {"ids": [table.column("ids").to_pylist()]})
+        graph = build_graph(_matrix(table.column("vector"), length).astype(np.float32), degree, beam // 2)
+        targets = pa.FixedSizeListArray.from_arrays(pa.array(graph.ravel(), pa.int32()), degree).cast(pa.list_(pa.int32()))
+        columns = {
+            "shard": table.column("shard"),
+            "node": pa.array(range(len(table)), pa.int32()),
+            "vector": table.column("vector").cast(pa.list_(pa.float64())),
+            "ids": table.column("ids").cast(pa.list_(pa.int64())),
+            "targets": targets,
+        }
+        return pa.table(columns)
 
     indexed = (
         nodes.select(F.pmod(F.xxhash64("hash"), F.lit(shards)).cast("int").alias("shard"), "vector", "ids")
         .groupBy("shard")
-        .applyInArrow(index, "shard int, points binary, graph binary, ids array<array<bigint>>")
+        .applyInArrow(index, "shard int, node int, vector array<double>, ids array<bigint>, targets array<int>")
         .checkpoint()
     )
-    asked = usable(queries).where(F.size("vector") == length)
-    blocks = -(-asked.count() // _BATCH) or 1
-    grouped = (
-        asked.groupBy(F.pmod(F.xxhash64("id", "vector"), F.lit(blocks)).alias("block"))
-        .agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
-        .select("queries", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
-    )
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                points = np.frombuffer(batch.column("points")[row].as_py(), np.float64).reshape(-1, length)
-                graph = np.frombuffer(batch.column("graph")[row].as_py(), np.int32).reshape(-1, degree)
-                ids = batch.column("ids")[row].as_py()
-                block = batch.column("queries")[row].as_py()
-                wanted = np.array([x["vector"] for x in block])
-                found, _ = beam_search(points.astype(np.float32), graph, wanted.astype(np.float32), beam)
-                results = []
-                for query, vector, near in zip(block, wanted, found):
+    asked = usable(queries).where(F.size("vector") == length).distinct()
+    parts = -(-asked.count() // _QUERIES) or 1
+    dealt = asked.withColumn("part", F.pmod(F.xxhash64("id", "vector"), F.lit(parts)).cast("int"))
+
+    def search(shard: pa.Table, part: pa.Table) -> pa.Table:
+        results = []
+        if len(shard):
+            shard = shard.sort_by("node")
+            points, graph = _matrix(shard.column("vector"), length), _matrix(shard.column("targets"), degree)
+            near_points, ids = points.astype(np.float32), shard.column("ids").to_pylist()
+            for start in range(0, len(part), _BATCH):
+                block = part.slice(start, _BATCH)
+                wanted = _matrix(block.column("vector"), length)
+                found, _ = beam_search(near_points, graph, wanted.astype(np.float32), beam)
+                for query, vector, near in zip(block.column("id").to_pylist(), wanted, found):
                     near = near[near >= 0]
                     exact = np.sqrt(((points[near] - vector) ** 2).sum(axis=1)).tolist()
-                    rows = [(d, i, query["id"]) for d, x in zip(exact, near) for i in ids[x] if i != query["id"]]
-                    results += sorted(rows)[:k]
-                columns = list(zip(*results)) or [[], [], []]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(columns[2], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[0], pa.float64())],
-                    ["query", "id", "score"],
-                )
+                    results += sorted((d, i, query) for d, x in zip(exact, near) for i in ids[x] if i != query)[:k]
+        scores, others, own = list(zip(*results)) or [[], [], []]
+        return pa.table({"query": pa.array(own, pa.int64()), "id": pa.array(others, pa.int64()), "score": pa.array(scores, pa.float64())})
 
     nearest = Window.partitionBy("query").orderBy("score", "id")
     return (
-        grouped.join(indexed, "shard")
-        .select("queries", "points", "graph", "ids")
-        .mapInArrow(search, "query long, id long, score double")
+        indexed.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+        .groupBy("shard", "part")
+        .cogroup(dealt.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).groupBy("shard", "part"))
+        .applyInArrow(search, "query long, id long, score double")
         .distinct()
         .withColumn("rank", F.row_number().over(nearest))
         .where(F.col("rank") <= k)

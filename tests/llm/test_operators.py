@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from flowcast.llm import queries
+from flowcast.llm import neighbours, queries
 from flowcast.llm.decontamination import contaminated_passages, drop_contaminated, edit_distance
 from flowcast.llm.documents import text_encoder
 from flowcast.llm.language_id import fit_languages, identify_languages
@@ -386,6 +386,21 @@ def test_repeated_rows_take_no_places_among_neighbours(spark, shard_size):
     assert sorted((r.query_id, r.rank, r.vec_id) for r in found) == expected
 
 
+def test_queries_in_several_parts_find_the_same_and_meet_one_shard_at_a_time(spark, monkeypatch):
+    points = np.random.default_rng(6).normal(size=(150, 8)).round(3)
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    monkeypatch.setattr(neighbours, "_QUERIES", 4)
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 10 = 0"), k=5, shard_size=50)
+    plan = found._jdf.queryExecution().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "MapInArrow" not in plan.replace("FlatMapCoGroupsInArrow", "")
+    expected = []
+    for query in range(0, 150, 10):
+        far = np.sqrt(((points - points[query]) ** 2).sum(axis=1))
+        best = [i for i in np.lexsort((np.arange(150), far)).tolist() if i != query][:5]
+        expected += [(query, rank, i) for rank, i in enumerate(best, 1)]
+    assert sorted((r.query_id, r.rank, r.vec_id) for r in found.collect()) == expected
+
+
 @pytest.mark.parametrize("query", [queries.repeated_lines, queries.benchmark_leaks])
 def test_queries_cover_the_odd_tables(spark, data_root, query):
     assert query(spark, str(data_root / "odd")).count() > 0
