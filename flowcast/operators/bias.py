@@ -28,6 +28,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -345,6 +347,39 @@ def quantile_map(
     return _corrected(found, label, _interpolated(F.col("flow_m3s"), "x", "p"), F.col("_n") > 0, *extra)
 
 
+def map_wide(reach_values: DataFrame, resolved: DataFrame, curves: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Correct several flows per row for every resolved station of the row's reach.
+
+    ``reach_values``: reach_id, issue_date, valid_time and the flows in ``columns``,
+    none null or NaN. Adds station_id and bias_corrected. Rows stay wide and meet their curve
+    once per station and calendar month, which holds as many rows as were forecast for it.
+    """
+    columns = list(columns)
+    values = join_lookup(reach_values, resolved.select("station_id", "reach_id"), "reach_id").select(
+        "station_id", "reach_id", "issue_date", "valid_time", *columns, utc_month(F.col("valid_time")).alias("month")
+    )
+
+    def correct(rows: pa.Table, knots: pa.Table) -> pa.Table:
+        rows = rows.drop_columns(["month"]).append_column("bias_corrected", pa.array([len(knots) > 0] * len(rows), pa.bool_()))
+        if not len(knots) or not len(rows):
+            return rows
+        knots = knots.sort_by([("flow_m3s", "ascending"), ("mapped_m3s", "ascending")])
+        x, y = knots.column("flow_m3s").to_numpy(), knots.column("mapped_m3s").to_numpy()
+        for name in columns:
+            flow = rows.column(name).to_numpy()
+            at = np.searchsorted(x, flow, side="right") - 1
+            low, high = np.maximum(at, 0), np.minimum(at + 1, len(x) - 1)
+            between = (x[low] < flow) & (low < high)
+            step = np.where(between, x[high] - x[low], 1.0)
+            result = y[low] + np.where(between, (flow - x[low]) * (y[high] - y[low]) / step, 0.0)
+            rows = rows.set_column(rows.schema.get_field_index(name), name, pa.array(result))
+        return rows
+
+    schema = "station_id string, reach_id long, issue_date date, valid_time timestamp, " + ", ".join(f"{c} double" for c in columns)
+    maps = station_maps(resolved, curves).groupBy("station_id", "month")
+    return values.groupBy("station_id", "month").cogroup(maps).applyInArrow(correct, f"{schema}, bias_corrected boolean")
+
+
 def simulated_vs_observed_monthly(
     resolved: DataFrame, observed_scan: DataFrame, simulated: DataFrame
 ) -> DataFrame:

@@ -3,11 +3,11 @@
 Correction is per station, so it happens before the daily roll-up: the
 reach's sub-daily members and statistics are mapped through the station's
 curves and then rolled up by the same rules as the uncorrected run. Incomplete
-timesteps and the high-resolution member go before the mapping. The mapping
+timesteps and the high-resolution member go before the mapping. Members are
+mapped as they landed, 51 to a row. Statistics are mapped one by one; their mapping
 window spreads a station's values over salt groups by issue date and day, so
 every value of a station, issue and day sits in one partition: the daily roll-up and the pivot group by
-the window's partition keys as well and need no further shuffle of the
-sub-daily values.
+the window's partition keys as well and need no further shuffle.
 """
 
 from __future__ import annotations
@@ -20,16 +20,13 @@ from pyspark.sql import functions as F
 from flowcast.functions.flow import (
     ENSEMBLE_MEMBERS,
     STAT_NAMES,
-    daily_volume,
-    hourly_volume,
     is_missing,
     issue_month_label,
     member_col,
     stat_col,
-    utc_day,
 )
-from flowcast.operators.bias import DEFAULT_SALT_BUCKETS, flow_duration_curve, quantile_map
-from flowcast.operators.daily import daily_member_volumes, daily_stats, drop_incomplete_timesteps
+from flowcast.operators.bias import DEFAULT_SALT_BUCKETS, flow_duration_curve, map_wide, quantile_map
+from flowcast.operators.daily import complete_timesteps, daily_member_volumes, daily_stats
 from flowcast.plans.forecast_run import (
     DAILY_MEMBER_COLS,
     DAILY_STAT_COLS,
@@ -87,27 +84,6 @@ def bias_correct_stats(
 MAPPING_PARTITION = ("month", "_salt")
 
 
-def _daily_members(corrected: DataFrame) -> DataFrame:
-    """Daily volumes of corrected members, one wide row per station, issue and day.
-
-    Members are averaged while long, so only daily values are turned into columns.
-    """
-    day = [*STATION_SERIES, *MAPPING_PARTITION, "date"]
-    volumes = (
-        corrected.withColumn("date", utc_day(F.col("valid_time")))
-        .groupBy(*day, "member")
-        .agg(
-            daily_volume(F.avg(hourly_volume(F.col("flow_m3s")))).alias("flow_m3d"),
-            F.min("bias_corrected").alias("bias_corrected"),
-        )
-    )
-    cols = [
-        F.first(F.when(F.col("member") == m, F.col("flow_m3d")), ignorenulls=True).alias(member_col(m, "m3d"))
-        for m in ENSEMBLE_MEMBERS
-    ]
-    return volumes.groupBy(*day).agg(*cols, F.min("bias_corrected").alias("_m_corrected")).drop(*MAPPING_PARTITION)
-
-
 def _wide_stats(corrected: DataFrame) -> DataFrame:
     """Corrected long statistics back to one wide row per station timestep."""
     name = F.col("statistic")
@@ -120,12 +96,11 @@ def _wide_stats(corrected: DataFrame) -> DataFrame:
     )
 
 
-def corrected_daily_members(
-    resolved: DataFrame, ensembles: DataFrame, curves: DataFrame, salt_buckets: int = DEFAULT_SALT_BUCKETS
-) -> DataFrame:
+def corrected_daily_members(resolved: DataFrame, ensembles: DataFrame, curves: DataFrame) -> DataFrame:
     """Daily volumes of the corrected members, one wide row per station, issue and day, with ``_m_corrected``."""
-    values = drop_incomplete_timesteps(latest_ensembles(of_resolved_reaches(ensembles, resolved), ENSEMBLE_MEMBERS))
-    return _daily_members(quantile_map(values, resolved, curves, "member", salt_buckets, keep_partitioning=True))
+    values = complete_timesteps(latest_ensembles(of_resolved_reaches(ensembles, resolved), ENSEMBLE_MEMBERS))
+    mapped = map_wide(values, resolved, curves, [member_col(m) for m in ENSEMBLE_MEMBERS])
+    return daily_member_volumes(mapped.withColumnRenamed("bias_corrected", "_m_corrected"), [*STATION_SERIES, "_m_corrected"])
 
 
 def bias_corrected_forecast_run(
@@ -141,7 +116,7 @@ def bias_corrected_forecast_run(
     whose values were all mapped (false where a curve of the month lacked two
     knots, or the station has no history).
     """
-    daily_m = corrected_daily_members(resolved, ensembles, curves, salt_buckets)
+    daily_m = corrected_daily_members(resolved, ensembles, curves)
     stat_values = stats_long(
         forecast_stats_scan(of_resolved_reaches(stats, resolved)), ["reach_id", "issue_date", "valid_time"], STAT_NAMES
     )

@@ -111,3 +111,16 @@ def test_benefit_of_correction_matches_pandas(spark, data_set):
     actual = jobs.correction_benefit_by_station(spark, folder).toPandas()
     assert len(actual)
     assert_frames_match(actual, expected.reset_index(), ["station_id"], rel=1e-6, abs_tol=1e-3)
+
+
+def test_members_stay_in_one_row_while_they_are_corrected(spark):
+    """Made-up curves: a flow of 1 to 3 becomes 10 to 30, and flows outside are held at the ends."""
+    resolved = spark.createDataFrame([("A", 1), ("B", 1)], "station_id string, reach_id bigint")
+    points = [(kind, name, factor * x, x / 3) for kind, name, factor in (("simulated", "1", 1.0), ("observed", "A", 10.0)) for x in (1.0, 2.0, 3.0)]
+    curves = spark.createDataFrame([(k, s, 4, f, p) for k, s, f, p in points], "series_kind string, series_id string, month int, flow_m3s double, cdf double")
+    issue = {"valid_time": ts(APRIL), "fill": 2.0, "members": {1: 0.5, 2: 1.5, 3: 9.0}}
+    run = corrected_run.corrected_daily_members(resolved, ensemble_frame(spark, [issue]), curves)
+    plan = run._jdf.queryExecution().optimizedPlan().toString()
+    assert "stack(" not in plan
+    found = {r.station_id: (r._m_corrected, [round(r[f"ensemble_{m:02d}_m3d"] / 86400, 9) for m in range(1, 5)]) for r in run.collect()}
+    assert found == {"A": (True, [10.0, 15.0, 30.0, 20.0]), "B": (False, [0.5, 1.5, 9.0, 2.0])}
