@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import codecs
 import functools
+import itertools
 import json
 import os
+import re
 import unicodedata
 from collections.abc import Callable, Iterable
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 LAST_ID = 2**63 - 1
 """Stands for a missing document id: such rows rank after all others, as one document."""
@@ -84,80 +90,104 @@ def window_hashes(words: np.ndarray, window: int) -> np.ndarray:
     return hashes
 
 
-class _WordCodes(dict):
-    """Numbers words in the order in which they are first asked for."""
+def whole_texts(texts: Iterable[str | None]) -> pa.Array:
+    """Texts as an Arrow array of any size; a null text is an empty one."""
+    return pa.array([text or "" for text in texts], pa.large_string())
 
-    def __init__(self, ids_of: Callable[[str], list[int]]):
+
+class WordNumbers(dict):
+    """Turns texts into numbers, a distinct word at a time; words repeat, so their numbers are kept.
+
+    When more than ``kept`` words are held, all are forgotten, so long runs stay small.
+    """
+
+    def __init__(self, numbers_of: Callable[[str], list[int]], kind: type[np.unsignedinteger], kept: int):
         super().__init__()
-        self.ids_of = ids_of
-        self.new_ids: list[int] = []
-        self.new_sizes: list[int] = []
+        self._numbers_of, self._kind, self._kept = numbers_of, kind, kept
+        self._forget()
 
-    def __missing__(self, word: bytes) -> int:
-        ids = self.ids_of(word.decode())
-        self.new_ids += ids
-        self.new_sizes.append(len(ids))
+    def _forget(self) -> None:
+        self.clear()
+        self._numbers, self._starts = np.empty(0, self._kind), np.zeros(1, np.int64)
+        self._new, self._new_sizes = [], []
+
+    def __missing__(self, word: str) -> int:
+        numbers = self._numbers_of(word)
+        self._new += numbers
+        self._new_sizes.append(len(numbers))
         code = self[word] = len(self)
         return code
 
+    def of_all(self, texts: pa.Array) -> list[np.ndarray]:
+        """The numbers of each text's words in a row; words end at ASCII white space."""
+        if len(self) > self._kept:
+            self._forget()
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        known = np.fromiter(map(self.__getitem__, words.dictionary.to_pylist()), np.int32, len(words.dictionary))
+        if self._new_sizes:
+            self._numbers = np.concatenate([self._numbers, np.array(self._new, self._kind)])
+            self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(self._new_sizes)])
+            self._new, self._new_sizes = [], []
+        codes = words.indices.to_numpy()
+        starts = self._starts[known]
+        sizes = (self._starts[known + 1] - starts)[codes]
+        ends = np.cumsum(np.append(0, sizes))
+        numbers = self._numbers[np.repeat(starts[codes] - ends[:-1], sizes) + np.arange(ends[-1])]
+        bounds = ends[np.cumsum([0, *pc.list_value_length(split).to_pylist()])].tolist()
+        return [numbers[a:b] for a, b in itertools.pairwise(bounds)]
+
+
+def _without_cache(tokenizer: Tokenizer) -> BPE:
+    """The tokenizer's model without its own cache, which costs more than it saves where each word comes once."""
+    model = json.loads(tokenizer.to_str())["model"]
+    merges = [tuple(pair) for pair in model.pop("merges")]
+    options = {k: v for k, v in model.items() if k not in ("type", "vocab") and v is not None}
+    return BPE(vocab=model["vocab"], merges=merges, cache_capacity=0, **options)
+
 
 class TextEncoder:
     """Encodes texts with a public tokenizer, one distinct word at a time.
 
     ASCII white space always separates tokens of this tokenizer family, so a
-    text's ids are those of its words in a row. Words repeat, so their ids are
-    kept. Of plain words, each run of letters or signs is looked up in the
-    tokenizer's model; other words pass through the whole tokenizer.
+    text's ids are those of its words in a row. Of plain words, each run of
+    letters or signs is looked up in the tokenizer's model; other words pass
+    through the whole tokenizer.
     """
 
     _RUNS = regex.compile(r"\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-    _NOT_PLAIN = regex.compile(r"['\s]|<\||[^\x00-\u024F]|\u0130")
+    _NOT_PLAIN = re.compile("['\\s\u0130]|<\\||[^\\x00-\u024F]")
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-        self._lookup = self._tokenizer.model.tokenize
+        self._lookup = _without_cache(tokenizer).tokenize
         visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        hidden = [b for b in range(256) if b not in visible]
-        self._letters = {b: b for b in visible} | {b: 256 + i for i, b in enumerate(hidden)}
-        self._forget()
+        hidden = iter(range(256, 512))
+        self._letters = "".join(chr(b if b in visible else next(hidden)) for b in range(256))
+        self._signs: dict[str, list[int]] = {chr(b): self._run_ids(chr(b)) for b in range(33, 127) if not chr(b).isalpha()}
+        self._words = WordNumbers(self._word_ids, np.uint32, _CACHED_WORDS)
 
-    def _forget(self) -> None:
-        self._codes = _WordCodes(self._word_ids)
-        self._ids = np.empty(0, np.uint32)
-        self._starts = np.zeros(1, np.int64)
+    def _run_ids(self, run: str) -> list[int]:
+        signs = run if run.isascii() and run.isprintable() else codecs.charmap_decode(run.encode(), "strict", self._letters)[0]
+        return [token.id for token in self._lookup(signs)]
 
     def _word_ids(self, word: str) -> list[int]:
-        if word.isascii() and word.isalpha():
-            return [token.id for token in self._lookup(word.lower())]
+        if word.isascii():
+            if word.isalpha():
+                return self._run_ids(word.lower())
+            if word[:-1].isalpha() and word[-1] in self._signs:
+                return self._run_ids(word[:-1].lower()) + self._signs[word[-1]]
         if self._NOT_PLAIN.search(word) or not unicodedata.is_normalized("NFC", word):
             return self._tokenizer.encode(word, add_special_tokens=False).ids
         found: list[int] = []
         for run in self._RUNS.findall(word.lower()):
-            signs = run if run.isascii() and run.isprintable() else run.encode().decode("latin-1").translate(self._letters)
-            found += [token.id for token in self._lookup(signs)]
+            found += self._signs.get(run) or self._run_ids(run)
         return found
 
     def encode_all(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """Token ids of each text (none for a null text), without special tokens."""
-        if len(self._codes) > _CACHED_WORDS:
-            self._forget()
-        coded = []
-        for text in texts:
-            data = (text or "").encode()
-            words = (data if b"<|" in data else data.lower()).split()
-            coded.append(np.fromiter(map(self._codes.__getitem__, words), np.int64, len(words)))
-        if self._codes.new_sizes:
-            self._ids = np.concatenate([self._ids, np.array(self._codes.new_ids, np.uint32)])
-            self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(self._codes.new_sizes)])
-            self._codes.new_ids, self._codes.new_sizes = [], []
-        return [self._ids_of(codes) for codes in coded]
-
-    def _ids_of(self, codes: np.ndarray) -> np.ndarray:
-        starts = self._starts[codes]
-        sizes = self._starts[codes + 1] - starts
-        ends = np.cumsum(sizes)
-        steps = np.arange(ends[-1] if len(ends) else 0)
-        return self._ids[np.repeat(starts - ends + sizes, sizes) + steps]
+        whole = whole_texts(texts)
+        return self._words.of_all(pc.if_else(pc.match_substring(whole, "<|"), whole, pc.ascii_lower(whole)))
 
 
 class PlainEncoder:

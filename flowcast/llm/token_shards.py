@@ -14,7 +14,7 @@ from flowcast.llm.documents import even_tasks, original_id, ranked_id, text_enco
 from flowcast.llm.files import read_file, write_file
 
 _MAGIC = b"WVM1"
-_TEXTS_AT_ONCE = 500
+_TEXTS_AT_ONCE = 1000
 
 
 class WaveletMatrix:
