@@ -8,24 +8,40 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
-from flowcast.llm.documents import ranked_id, window_hashes, word_hashes
+from flowcast.llm.documents import WordNumbers, ranked_id, whole_texts, window_hashes
 
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
 _BITS = 20
 _RUN = 5
+_TEXTS_AT_ONCE = 1000
 _REPEATED = np.uint64(0x5851F42D4C957F2D)
 """Stands for a word that has been said ``_RUN`` times in a row."""
 
 
-def ngram_buckets(text: str | None) -> np.ndarray:
-    """Distinct hash buckets of a text's words and signs; endless repeats of a word read as one sign."""
-    words = word_hashes(_TOKEN.findall((text or "").lower()))
-    if len(words) >= _RUN:
-        same = np.lib.stride_tricks.sliding_window_view(words[1:] == words[:-1], _RUN - 1).all(axis=1)
-        words[_RUN - 1 :][same] = _REPEATED
-    return np.unique((window_hashes(words, 1) >> np.uint64(64 - _BITS)).astype(np.int32))
+def _token_hashes(word: str) -> list[int]:
+    return [xxhash.xxh3_64_intdigest(token) for token in _TOKEN.findall(word.lower())]
+
+
+_WORDS = WordNumbers(_token_hashes, np.uint64, kept=200_000)
+
+
+def _buckets(tokens: np.ndarray) -> np.ndarray:
+    same = tokens[1:] == tokens[:-1]
+    if np.count_nonzero(same) >= _RUN - 1:
+        said = np.lib.stride_tricks.sliding_window_view(same, _RUN - 1).all(axis=1)
+        tokens[_RUN - 1 :][said] = _REPEATED
+    buckets = np.sort((window_hashes(tokens, 1) >> np.uint64(64 - _BITS)).astype(np.int32))
+    return buckets[np.diff(buckets, prepend=-1) > 0]
+
+
+def ngram_buckets(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Distinct hash buckets of each text's words and signs; endless repeats of a word read as one sign."""
+    for at in range(0, len(texts), _TEXTS_AT_ONCE):
+        yield from map(_buckets, _WORDS.of_all(pc.ascii_lower(whole_texts(texts.slice(at, _TEXTS_AT_ONCE).to_pylist()))))
 
 
 @dataclass
@@ -41,7 +57,7 @@ class ImportanceModel:
 
         @F.arrow_udf("double")
         def weigh(texts: pa.Array) -> pa.Array:
-            return pa.array([float(weights[ngram_buckets(x.as_py())].sum(dtype=np.float64)) for x in texts], pa.float64())
+            return pa.array([float(weights[buckets].sum(dtype=np.float64)) for buckets in ngram_buckets(texts)], pa.float64())
 
         return weigh(text)
 
@@ -50,8 +66,7 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per bucket, how many texts of a partition hold it, how many of the good and of the bad ones; bucket -1 counts texts."""
     raw, target, bad = np.zeros((3, (1 << _BITS) + 1), np.int64)
     for batch in batches:
-        for text, good in zip(batch.column("text"), batch.column("good").to_pylist()):
-            buckets = ngram_buckets(text.as_py())
+        for buckets, good in zip(ngram_buckets(batch.column("text")), batch.column("good").to_pylist()):
             for counts in [raw] if good is None else [raw, target if good else bad]:
                 counts[buckets] += 1
                 counts[-1] += 1

@@ -3,8 +3,11 @@
 import re
 
 import numpy as np
+import pyarrow as pa
+import xxhash
 
-from flowcast.llm.documents import WordNumbers, whole_texts
+from flowcast.llm.documents import WordNumbers, whole_texts, window_hashes
+from flowcast.llm.quality import ngram_buckets
 
 TEXTS = ["one two\tone", None, "", " \n", "three  one\x0bone two ", "ÉTÉ ΟΔΟΣ, ΟΔΟΣ", "no " * 9 + "yes"]
 
@@ -24,3 +27,11 @@ def test_each_word_is_worked_out_once_and_old_ones_are_forgotten():
     words.of_all(whole_texts(["new"]))
     assert len(words) == 1
     assert words.of_all(whole_texts([])) == []
+
+
+def test_buckets_equal_those_of_whole_texts():
+    texts = pa.array(["left out", *TEXTS]).slice(1)
+    for text, found in zip(TEXTS, ngram_buckets(texts), strict=True):
+        tokens = re.findall(r"\w+|[^\w\s]+", (text or "").lower())
+        hashes = [0x5851F42D4C957F2D if i > 3 and len(set(tokens[i - 4 : i + 1])) == 1 else xxhash.xxh3_64_intdigest(x) for i, x in enumerate(tokens)]
+        assert found.tolist() == np.unique(window_hashes(np.array(hashes, np.uint64), 1) >> np.uint64(44)).tolist()
