@@ -25,7 +25,7 @@ LAST_ID = 2**63 - 1
 
 ASCII_SPACE = " \t\n\x0b\f\r"
 _CACHED_HASHES = 200_000
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 400_000
 
 
 def ranked_id(column: Column) -> Column:

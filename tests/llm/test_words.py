@@ -1,12 +1,14 @@
 """Numbers of words are worked out once, and few are kept. All texts here are made up for the tests."""
 
+import os
 import re
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from tokenizers import Tokenizer
 
-from flowcast.llm.documents import WordNumbers, whole_texts, window_hashes
+from flowcast.llm.documents import TextEncoder, WordNumbers, whole_texts, window_hashes
 from flowcast.llm.quality import ngram_buckets
 
 TEXTS = ["one two\tone", None, "", " \n", "three  one\x0bone two ", "ÉTÉ ΟΔΟΣ, ΟΔΟΣ", "no " * 9 + "yes"]
@@ -35,3 +37,10 @@ def test_buckets_equal_those_of_whole_texts():
         tokens = re.findall(r"\w+|[^\w\s]+", (text or "").lower())
         hashes = [0x5851F42D4C957F2D if i > 3 and len(set(tokens[i - 4 : i + 1])) == 1 else xxhash.xxh3_64_intdigest(x) for i, x in enumerate(tokens)]
         assert found.tolist() == np.unique(window_hashes(np.array(hashes, np.uint64), 1) >> np.uint64(44)).tolist()
+
+
+def test_an_encoder_keeps_less_than_half_a_million_words():
+    encoder = TextEncoder(Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+    encoder.encode_all([" ".join(map(str, range(450_000)))])
+    encoder.encode_all(["new"])
+    assert len(encoder._words) == 1
