@@ -59,7 +59,8 @@ class ImportanceModel:
         def weigh(texts: pa.Array) -> pa.Array:
             return pa.array([float(weights[buckets].sum(dtype=np.float64)) for buckets in ngram_buckets(texts)], pa.float64())
 
-        return weigh(text)
+        # otherwise Spark weighs texts again after filtering by weight
+        return weigh.asNondeterministic()(text)
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

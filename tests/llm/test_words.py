@@ -9,7 +9,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 from flowcast.llm.documents import TextEncoder, WordNumbers, whole_texts, window_hashes
-from flowcast.llm.quality import ngram_buckets
+from flowcast.llm.quality import ImportanceModel, ngram_buckets, resample
 
 TEXTS = ["one two\tone", None, "", " \n", "three  one\x0bone two ", "ÉTÉ ΟΔΟΣ, ΟΔΟΣ", "no " * 9 + "yes"]
 
@@ -44,3 +44,10 @@ def test_an_encoder_keeps_less_than_half_a_million_words():
     encoder.encode_all([" ".join(map(str, range(450_000)))])
     encoder.encode_all(["new"])
     assert len(encoder._words) == 1
+
+
+def test_drawn_texts_are_weighed_once(spark):
+    documents = spark.createDataFrame([(i, f"made up {i}") for i in range(9)], "doc_id long, text string")
+    drawn = resample(documents, ImportanceModel(np.zeros(1 << 20, np.float32), 0.0)).select("document.doc_id", "log_weight")
+    assert drawn._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert drawn.count() == 9
