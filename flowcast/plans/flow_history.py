@@ -14,14 +14,15 @@ def _simulated_in_gaps(resolved: DataFrame, known: DataFrame, simulated: DataFra
     """Simulated flow of the station days without observed flow, bias corrected where curves allow.
 
     The first half of the mapping runs once per reach; only gap days go on to the second.
+    A curve meets no more flows than its month has days on record, so its knots aren't copied.
     """
     midnight = F.timestamp_micros(F.unix_date("date").cast("long") * F.lit(MICROS_PER_DAY))
     flows = simulated.filter(~is_missing(F.col("flow_m3s"))).select(
         "reach_id", F.col("date").alias("issue_date"), midnight.alias("valid_time"), F.lit("daily").alias("series"), "flow_m3s"
     )
-    stations = join_lookup(to_probability(flows.distinct(), curves, "series"), resolved, "reach_id")
+    stations = join_lookup(to_probability(flows.distinct(), curves, "series", salt_buckets=1), resolved, "reach_id")
     gaps = stations.join(known.select("station_id", F.col("date").alias("issue_date")), ["station_id", "issue_date"], "left_anti")
-    return from_probability(gaps, curves, "series").select(
+    return from_probability(gaps, curves, "series", salt_buckets=1).select(
         "station_id",
         F.col("issue_date").alias("date"),
         (F.col("flow_m3s") * F.lit(float(SECONDS_PER_DAY))).alias("flow_m3d"),
@@ -41,17 +42,18 @@ def reconstructed_flow_history(
     reach have observed flow only, and a null reach_id.
 
     The calendar needs no join: each day with a row is followed by the days up to the next one.
+    Days are dealt out by station before they are grouped: few rows share a day, so grouping them
+    where they are read would only hold them in memory, and the calendar needs them by station.
     """
     resolved = resolved.select("station_id", "reach_id")
     observed = observed_scan.select("station_id", "date", F.col("flow_cmd").alias("flow_m3d"))
     known = observed.filter(~is_missing(F.col("flow_m3d"))).withColumn("source", F.lit("observed"))
     filled = _simulated_in_gaps(resolved, known, simulated, curves)
-    dated = observed.select("station_id", "date").unionByName(
-        join_lookup(simulated.select("reach_id", "date"), resolved, "reach_id", spread_by="date").select("station_id", "date")
-    )
+    unmeasured = join_lookup(simulated.filter(is_missing(F.col("flow_m3s"))), resolved, "reach_id", spread_by="date")
+    dated = observed.filter(is_missing(F.col("flow_m3d"))).select("station_id", "date").unionByName(unmeasured.select("station_id", "date"))
     flows = known.unionByName(filled).select("station_id", "date", F.struct("source", "flow_m3d").alias("flow"))
     days = dated.withColumn("flow", F.lit(None).cast("struct<source: string, flow_m3d: double>")).unionByName(flows)
-    days = days.groupBy("station_id", "date").agg(F.first("flow", ignorenulls=True).alias("flow"))
+    days = days.repartition("station_id").groupBy("station_id", "date").agg(F.first("flow", ignorenulls=True).alias("flow"))
 
     following = F.lead("date").over(Window.partitionBy("station_id").orderBy("date"))
     until = F.coalesce(F.date_sub(following, 1), F.col("date"))

@@ -70,6 +70,32 @@ def test_each_source_in_turn_and_days_without_any_row(spark):
     assert found == expected
 
 
+def test_history_is_read_from_stored_days_and_curves_are_not_copied(spark, scratch_dir):
+    """Made-up tables: two downloads of three observed days, and four simulated days.
+
+    Grouping downloads beside the simulated flow, or copying each curve into several groups,
+    made single tasks hold much more than their share of the history.
+    """
+    day = [APRIL + dt.timedelta(i) for i in range(4)]
+    downloads = [("A_FLOW_cmd.csv", d, flow * 86400.0, None, on) for on, flow in ((APRIL, 1.0), (dt.date(2026, 5, 1), 2.0)) for d in day[:3]]
+    tables = {
+        "stations": ([("A",)], "station_id string"),
+        "reach_registry": ([("A", 1)], "station_id string, reach_id bigint"),
+        "station_catalog": ([], "catalog_row bigint, dbkey string, station_id string, category string, param string, latitude double, longitude double"),
+        "reaches": ([], "reach_id bigint, latitude double, longitude double"),
+        "observed_flow": ([*downloads[:5], (*downloads[5][:2], 345600.0, *downloads[5][3:])], OBSERVED),
+        "simulated_flow": ([(1, d, float(i)) for i, d in enumerate(day)], "reach_id bigint, date date, flow_m3s double"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch_dir}/{name}.parquet")
+    history = jobs.reconstructed_flow_history(spark, scratch_dir)
+    found = [(r.date, r.flow_m3d / 86400, r.source) for r in history.orderBy("date").collect()]
+    assert found == [(day[0], 2.0, "observed"), (day[1], 2.0, "observed"), (day[2], 4.0, "observed"), (day[3], 4.0, "simulated_corrected")]
+    plan = history._jdf.queryExecution().optimizedPlan().toString()
+    assert "max_by" not in plan
+    assert "explode([0,1,2,3,4,5,6,7])" not in plan
+
+
 def test_later_downloads_leave_earlier_corrections_alone(spark):
     """Made-up history: a second download doubles all observed flows."""
     may = dt.date(2026, 5, 1)
